@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import ColumnOrName, _col
 
-_INTEGER = "^[+-]?[0-9]+$"
+_INTEGER = "\\A[+-]?[0-9]+\\z"
 
 REASONS = ("too_few_fields", "empty_id", "bad_ts", "bad_vc")
 
