@@ -7,9 +7,12 @@ into one task.  Here the order is cut into segments instead:
 
 1. Keys holding more than a fair share of rows are *heavy*.  At most
    ``share_factor * parallelism`` keys can be heavy, so their list is broadcast.
+   ``tidemark.scan.shareFactor`` in the session conf overrides the factor.
 2. Rows of heavy keys are split into arrival buckets by approximate quantiles of
    ``seq`` over the heavy rows, so every (key, bucket) holds at most about
-   ``heavy rows / buckets`` rows.  Light keys keep one segment.
+   ``heavy rows / buckets`` rows (``tidemark.scan.buckets`` overrides the
+   default of ``share_factor * parallelism`` buckets).  Light keys keep one
+   segment.
 3. A small table of per-segment partial aggregates is scanned per key to give
    each segment the aggregate of all earlier segments (its *prefix*).
 4. Each segment finishes its own running aggregate and combines it with the prefix.
@@ -70,7 +73,8 @@ def with_segments(
     """
     spark = df.sparkSession
     par = parallelism(spark)
-    n_buckets = buckets or share_factor * par
+    share_factor = int(spark.conf.get("tidemark.scan.shareFactor", None) or share_factor)
+    n_buckets = buckets or int(spark.conf.get("tidemark.scan.buckets", None) or share_factor * par)
     if not keys:
         splits = order_splits(df, order, n_buckets)
         return bucketize(df, order, splits).withColumn(HEAVY, F.lit(True))

@@ -34,7 +34,8 @@ def sliding_top_levels(
     minus ``delay_s``) had not yet passed that window's end when it arrived.
     Ties go to the smaller level.
     """
-    m = with_max_ts(readings.where(F.col("vc").isNotNull()).select("seq", "ts", "vc"))
+    # every reading advances the watermark; only readings with a level are counted
+    m = with_max_ts(readings.select("seq", "ts", "vc")).where(F.col("vc").isNotNull())
     k = size_s // slide_s
     last_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_s))
     starts = m.select(
