@@ -163,3 +163,36 @@ def test_stream_stream_join_emits_each_pair_once(spark, workdir):
     got = sorted(map(tuple, spark.read.parquet(str(workdir / "out")).select("key", "a", "b").collect()))
     assert got == [(1, "a1", "b1"), (1, "a1", "b3"), (1, "a3", "b1"), (1, "a3", "b3"), (2, "a2", "b2")]
     assert at is not None
+
+
+def test_late_window_report_stream_matches_table(spark, workdir):
+    import datetime as dt
+    import random
+
+    from tidemark.operators import lateness
+    from tidemark.streaming import late_report
+
+    rnd = random.Random(11)
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows, t = [], 100
+    for seq in range(240):
+        t += rnd.choice([0, 1, 1, 2])
+        ts = t - rnd.choice([0, 0, 0, 1, 3, 6, 9, 20])
+        rows.append((seq, f"k{rnd.randrange(3)}", ts, rnd.choice([1, 2, None]), at, 0))
+    landing, out, st, ck = (str(workdir / n) for n in ("landing", "out", "state", "ck"))
+    stream = lambda: stream_folder(spark, landing, READINGS_SCHEMA, 1)
+    # two files, stop, two more files, restart on the same checkpoint
+    for i in range(2):
+        land(spark, landing, rows[i * 60 : (i + 1) * 60], READINGS_SCHEMA, i + 1)
+    run_available(late_report.start(stream(), out, st, ck))
+    for i in range(2, 4):
+        land(spark, landing, rows[i * 60 : (i + 1) * 60], READINGS_SCHEMA, i + 1)
+    run_available(late_report.start(stream(), out, st, ck))
+    late_report.flush(spark, out, st)
+    got = sorted(map(tuple, late_report.emissions(spark, out).collect()))
+    table = spark.createDataFrame(rows, READINGS_SCHEMA)
+    emissions, late = lateness.late_window_report(table, 10, 2, 3)
+    assert got == sorted(map(tuple, emissions.collect()))
+    got_late = sorted(r["seq"] for r in late_report.late_rows(spark, out, ["seq"]).collect())
+    assert got_late == sorted(r["seq"] for r in late.collect())
+    assert len(got_late) > 0

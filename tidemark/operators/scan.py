@@ -53,6 +53,8 @@ def order_splits(df: DataFrame, order: str, buckets: int) -> list[float]:
 
 def bucketize(df: DataFrame, order: str, splits: list[float], out: str = SEG) -> DataFrame:
     """Number of the ``[splits[i], splits[i+1])`` range holding ``order``; monotone in ``order``."""
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0))
     tmp = "_order_as_double"
     b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     with_tmp = df.withColumn(tmp, F.col(order).cast("double"))

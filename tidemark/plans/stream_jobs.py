@@ -104,3 +104,16 @@ def history_join(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{run}/out",
         ["sensor_no", "sensor_id", "site", "registered_at", "inspection_id", "inspector", "outcome", "inspected_at"],
     )
+
+
+def late_window_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revisioned 10 s window counts (2 s delay, 3 s lateness) from a stream of
+    readings, with late readings written to their own table; windows still
+    open when the input ends are closed by a final flush."""
+    from tidemark.streaming import late_report
+
+    run = new_run_dir(spark, "late_window_report")
+    readings = stream_table(spark, base_dir, "readings")
+    run_available(late_report.start(readings, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
+    late_report.flush(spark, f"{run}/out", f"{run}/state")
+    return late_report.emissions(spark, f"{run}/out")
