@@ -80,15 +80,26 @@ def with_segments(
     if not keys:
         splits = order_splits(df, order, n_buckets)
         return bucketize(df, order, splits).withColumn(HEAVY, F.lit(True))
-    total = df.count()
-    threshold = max(1, math.ceil(total / (share_factor * par)))
-    # Fewer than share_factor * parallelism keys can each exceed total / (share_factor * parallelism).
-    heavy_keys = (
-        df.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys, F.lit(True).alias(HEAVY))
-    )
-    marked = df.join(F.broadcast(heavy_keys), list(keys), "left").withColumn(
-        HEAVY, F.coalesce(F.col(HEAVY), F.lit(False))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    # Fewer than share_factor * parallelism keys can each hold more than
+    # total / (share_factor * parallelism) rows, so this list is small.
+    heavy = (
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("_n") * F.lit(share_factor * par) > F.col("_total"))
+        .select(*keys)
+        .collect()
     )
+    if not heavy:
+        return df.withColumn(HEAVY, F.lit(False)).withColumn(SEG, F.lit(0))
+    if len(keys) == 1:
+        is_heavy = F.col(keys[0]).isin([r[0] for r in heavy])
+        marked = df.withColumn(HEAVY, F.coalesce(is_heavy, F.lit(False)))
+    else:
+        heavy_df = df.sparkSession.createDataFrame(heavy, df.select(*keys).schema).withColumn(HEAVY, F.lit(True))
+        marked = df.join(F.broadcast(heavy_df), list(keys), "left").withColumn(
+            HEAVY, F.coalesce(F.col(HEAVY), F.lit(False))
+        )
     splits = order_splits(marked.where(F.col(HEAVY)), order, n_buckets)
     bucketed = bucketize(marked, order, splits, "_bucket")
     return bucketed.withColumn(SEG, F.when(F.col(HEAVY), F.col("_bucket")).otherwise(F.lit(0))).drop("_bucket")

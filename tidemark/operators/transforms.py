@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -60,8 +60,12 @@ def keep_first_copy(df: DataFrame, copy_key: Sequence[str], order: str = "seq")
     """Drop redelivered copies: rows equal on ``copy_key`` (nulls equal nulls)
     keep only the one with the smallest ``order``.
 
-    Groups of copies are small, so the shuffle on the copy key is balanced even
-    when one sensor is hot: the key includes the event time.
+    A hash aggregate keeps the smallest ``(order, row)`` per copy key, combined
+    map-side before the shuffle.  The copy key includes the event time, so a
+    hot sensor spreads over many groups.
     """
-    w = Window.partitionBy(*copy_key).orderBy(order)
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    rest = [c for c in df.columns if c not in copy_key and c != order]
+    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
+    return df.groupBy(*copy_key).agg(first).select(
+        *[F.col(f"_first.{c}").alias(c) if c in rest or c == order else F.col(c) for c in df.columns]
+    )
