@@ -5,8 +5,11 @@ watermark follows arrival order over all rows.  A plain
 ``Window.partitionBy(key).orderBy(seq)`` puts a hot key, or the whole table,
 into one task.  Here the order is cut into segments instead:
 
-1. Keys holding more than a fair share of rows are *heavy*.  At most
-   ``share_factor * parallelism`` keys can be heavy, so their list is broadcast.
+1. Keys holding more than a fair share of rows, and more than
+   ``MIN_SPLIT_ROWS`` rows, are *heavy*.  At most ``share_factor * parallelism``
+   keys can be heavy, so their list is collected and tested as a set.  Below
+   ``MIN_SPLIT_ROWS`` (``tidemark.scan.minSplitRows``) one task handles a key,
+   or a whole global order, faster than the extra passes would.
    ``tidemark.scan.shareFactor`` in the session conf overrides the factor.
 2. Rows of heavy keys are split into arrival buckets by approximate quantiles of
    ``seq`` over the heavy rows, so every (key, bucket) holds at most about
@@ -36,18 +39,26 @@ SEG = "_seg"
 HEAVY = "_heavy"
 
 
-def order_splits(df: DataFrame, order: str, buckets: int) -> list[float]:
+MIN_SPLIT_ROWS = 100_000
+
+
+def order_splits(df: DataFrame, order: str, buckets: int, min_rows: int = 0) -> list[float]:
     """Bucket edges that cut ``order`` into about ``buckets`` equal parts.
 
-    Only ``buckets - 1`` numbers reach the driver.
+    One aggregate computes the row count and the quantiles; only
+    ``buckets - 1`` numbers reach the driver.  Inputs of at most ``min_rows``
+    rows stay one bucket.
     """
     if buckets <= 1:
         return [-math.inf, math.inf]
     probs = [i / buckets for i in range(1, buckets)]
-    qs = df.select(F.col(order).cast("double").alias(order)).approxQuantile(
-        order, probs, 1.0 / (4 * buckets)
-    )
-    inner = sorted({q for q in qs if q is not None and math.isfinite(q)})
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col(order).cast("double"), probs, 4 * buckets).alias("q"),
+    ).first()
+    if row is None or row["n"] <= min_rows or row["q"] is None:
+        return [-math.inf, math.inf]
+    inner = sorted({q for q in row["q"] if q is not None and math.isfinite(q)})
     return [-math.inf, *inner, math.inf]
 
 
@@ -76,9 +87,10 @@ def with_segments(
     spark = df.sparkSession
     par = parallelism(spark)
     share_factor = int(spark.conf.get("tidemark.scan.shareFactor", None) or share_factor)
+    min_rows = int(spark.conf.get("tidemark.scan.minSplitRows", None) or MIN_SPLIT_ROWS)
     n_buckets = buckets or int(spark.conf.get("tidemark.scan.buckets", None) or share_factor * par)
     if not keys:
-        splits = order_splits(df, order, n_buckets)
+        splits = order_splits(df, order, n_buckets, min_rows)
         return bucketize(df, order, splits).withColumn(HEAVY, F.lit(True))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
@@ -86,7 +98,7 @@ def with_segments(
     # total / (share_factor * parallelism) rows, so this list is small.
     heavy = (
         counts.crossJoin(F.broadcast(total))
-        .where(F.col("_n") * F.lit(share_factor * par) > F.col("_total"))
+        .where((F.col("_n") * F.lit(share_factor * par) > F.col("_total")) & (F.col("_n") > F.lit(min_rows)))
         .select(*keys)
         .collect()
     )

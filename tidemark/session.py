@@ -7,11 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
-    """A local session tuned for small data: UTC, AQE on, no web UI."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "tidemark", driver_memory: str = "16g"
+) -> SparkSession:
+    """A local session tuned for small data: UTC, AQE on, no web UI.
+
+    In local mode every task runs in the driver's JVM, so its heap is the
+    memory of the whole job.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
