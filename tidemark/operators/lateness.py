@@ -182,13 +182,13 @@ def idle_input_windows(
         mine = F.col(feed) == F.lit(f)
         per_feed[f"_m{f}"] = F.when(mine, F.col("ts"))
         per_feed[f"_p{f}"] = F.when(mine, pt_us)
-    scanned = global_running_max(readings.select("seq", key, "ts", "pt", feed), per_feed)
+    scanned = global_running_max(readings.select("seq", key, "ts", "pt", feed), per_feed, keep_segments=True)
     now = F.unix_micros("pt")
     active = [
         F.when((F.col(f"_p{f}") > now - F.lit(idle_s * 1_000_000)) | (F.col(feed) == F.lit(f)), F.col(f"_m{f}"))
         for f in feeds
     ]
-    cand = scanned.select("seq", key, "ts", F.least(*active).alias("_v"))
+    cand = scanned.select("seq", key, "ts", "_seg", F.least(*active).alias("_v"))
     wm = global_running_max(cand, {"_w": "_v"})
     kept = wm.where(F.col("_w") < window_end_s("ts", size_s))
     start = window_start_s("ts", size_s)

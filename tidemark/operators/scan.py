@@ -156,24 +156,27 @@ def segment_prefix(
     return seg_df.join(right, [*keys, SEG], "left")
 
 
-def global_running_max(df: DataFrame, values: dict[str, Column | str], order: str = "seq") -> DataFrame:
+def global_running_max(
+    df: DataFrame, values: dict[str, Column | str], order: str = "seq", keep_segments: bool = False
+) -> DataFrame:
     """For each ``out: value`` pair, ``out`` = largest value over all rows with
     ``order`` up to and including the row's (nulls are ignored).
 
     This is the watermark of a stream read in arrival order.  It runs as
     bucketed partial maxima, a scan over the small bucket table, and a running
     maximum inside each bucket; no step sees more than one bucket of rows.
+    An input that already carries ``_seg`` (from an earlier scan with
+    ``keep_segments``) reuses those buckets, and with them the partitioning
+    and sort order of the earlier scan.
     """
     cols = {o: (F.col(v) if isinstance(v, str) else v) for o, v in values.items()}
     tmp = {o: f"_v_{o}" for o in cols}
     base = df.select("*", *[c.alias(tmp[o]) for o, c in cols.items()])
-    seg = with_segments(base, [], order)
+    seg = base if SEG in df.columns else with_segments(base, [], order).drop(HEAVY)
     part = seg.groupBy(SEG).agg(*[F.max(tmp[o]).alias(f"_b_{o}") for o in cols])
     frame = Window.orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     prefix = part.select(SEG, *[F.max(f"_b_{o}").over(frame).alias(f"_p_{o}") for o in cols])
     joined = seg.join(F.broadcast(prefix), SEG, "left")
     run = running([], order)
-    out = joined.select(
-        *df.columns, *[F.greatest(F.max(tmp[o]).over(run), F.col(f"_p_{o}")).alias(o) for o in cols]
-    )
-    return out
+    keep = [c for c in df.columns if c != SEG] + ([SEG] if keep_segments else [])
+    return joined.select(*keep, *[F.greatest(F.max(tmp[o]).over(run), F.col(f"_p_{o}")).alias(o) for o in cols])
