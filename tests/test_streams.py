@@ -196,3 +196,26 @@ def test_late_window_report_stream_matches_table(spark, workdir):
     got_late = sorted(r["seq"] for r in late_report.late_rows(spark, out, ["seq"]).collect())
     assert got_late == sorted(r["seq"] for r in late.collect())
     assert len(got_late) > 0
+
+
+def test_running_levels_state_across_batches(spark, workdir):
+    from tidemark.streaming.running_state import running_levels
+
+    landing = str(workdir / "landing")
+    parts = _readings_batches(spark)
+    for i, p in enumerate(parts):
+        land(spark, landing, p, READINGS_SCHEMA, i + 1)
+    q = (
+        running_levels(stream_folder(spark, landing, READINGS_SCHEMA, 1))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", str(workdir / "ck"))
+        .trigger(availableNow=True)
+        .start(str(workdir / "out"))
+    )
+    run_available(q)
+    got = {r["seq"]: (r["first_ts"], r["sum_vc"], r["max_vc"], r["avg_vc"]) for r in spark.read.parquet(str(workdir / "out")).collect()}
+    table = spark.createDataFrame([r for p in parts for r in p], READINGS_SCHEMA)
+    sums = {r["seq"]: (r["ts"], r["vc"]) for r in running.running_sum(table).collect()}
+    maxes = {r["seq"]: r["vc"] for r in running.running_max(table).collect()}
+    avgs = {r["seq"]: r["avg"] for r in running.running_avg(table).collect()}
+    assert got == {s: (sums[s][0], sums[s][1], maxes[s], avgs[s]) for s in sums}

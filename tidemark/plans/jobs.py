@@ -457,3 +457,27 @@ def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_word_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """At each word occurrence, the count of that word so far, in file and line order."""
     return words.running_word_counts(read_table(spark, base_dir, "text_lines"))
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def sensor_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and day: null, saturated, reset-clock and redelivered readings."""
+    from tidemark.operators.quality import reading_quality
+
+    return reading_quality(_readings(spark, base_dir))
+
+
+def rain_gauge_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rain gauge and day: null and fault readings and the valid rain total."""
+    from tidemark.operators.quality import rain_quality
+
+    return rain_quality(read_table(spark, base_dir, "rainfall"))
+
+
+def current_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest registration of every sensor with a normalised site key."""
+    from tidemark.operators.quality import current_registry as latest
+
+    return latest(read_table(spark, base_dir, "registrations"))
