@@ -219,3 +219,41 @@ def test_running_levels_state_across_batches(spark, workdir):
     maxes = {r["seq"]: r["vc"] for r in running.running_max(table).collect()}
     avgs = {r["seq"]: r["avg"] for r in running.running_avg(table).collect()}
     assert got == {s: (sums[s][0], sums[s][1], maxes[s], avgs[s]) for s in sums}
+
+
+def test_stream_joins_match_table_joins(spark, workdir):
+    from tidemark.operators import joins as tjoins
+    from tidemark.streaming import joins as sjoins
+
+    ls, rs = "id string, lseq long, lts long", "id string, rseq long, rts long"
+    left_rows = [("a", i, t) for i, t in enumerate([1, 2, 3, 4, 7, 11, 15])]
+    right_rows = [("a", i, t) for i, t in enumerate([1, 2, 5, 6, 9, 12, 14])] + [("b", 99, 3)]
+    ld, rd = workdir / "l", workdir / "r"
+    ld.mkdir()
+    rd.mkdir()
+    land(spark, str(ld), left_rows[:4], ls, 1)
+    land(spark, str(rd), right_rows[:3], rs, 1)
+    land(spark, str(ld), left_rows[4:], ls, 2)
+    land(spark, str(rd), right_rows[3:], rs, 2)
+
+    def run(make, name):
+        left = spark.readStream.schema(ls).option("maxFilesPerTrigger", "1").parquet(str(ld))
+        right = spark.readStream.schema(rs).option("maxFilesPerTrigger", "1").parquet(str(rd))
+        q = (
+            make(left, right)
+            .select("lseq", "rseq")
+            .writeStream.format("parquet")
+            .option("checkpointLocation", str(workdir / f"ck-{name}"))
+            .trigger(availableNow=True)
+            .start(str(workdir / f"out-{name}"))
+        )
+        run_available(q)
+        return sorted(map(tuple, spark.read.parquet(str(workdir / f"out-{name}")).collect()))
+
+    lt, rt = spark.createDataFrame(left_rows, ls), spark.createDataFrame(right_rows, rs)
+    got_w = run(lambda l, r: sjoins.window_join(l, r, "id", "lts", "rts", 5, 30), "w")
+    exp_w = sorted(map(tuple, tjoins.window_join(lt, rt, "id", "lts", "rts", 5).select("lseq", "rseq").collect()))
+    assert got_w == exp_w and got_w
+    got_i = run(lambda l, r: sjoins.interval_join(l, r, "id", "lts", "rts", -2, 1, 30), "i")
+    exp_i = sorted(map(tuple, tjoins.interval_join(lt, rt, "id", "lts", "rts", -2, 1).select("lseq", "rseq").collect()))
+    assert got_i == exp_i and got_i
