@@ -257,3 +257,28 @@ def test_stream_joins_match_table_joins(spark, workdir):
     got_i = run(lambda l, r: sjoins.interval_join(l, r, "id", "lts", "rts", -2, 1, 30), "i")
     exp_i = sorted(map(tuple, tjoins.interval_join(lt, rt, "id", "lts", "rts", -2, 1).select("lseq", "rseq").collect()))
     assert got_i == exp_i and got_i
+
+
+@pytest.mark.parametrize("slide", [None, 2])
+def test_count_windows_stream_across_batches(spark, workdir, slide):
+    from tidemark.streaming.running_state import count_windows as stream_count_windows
+
+    import datetime as dt
+
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    vals = [1, 2, None, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13]
+    rows = [(i, "s" if i % 4 else "t", i, v, at, 0) for i, v in enumerate(vals)]
+    landing = str(workdir / "landing")
+    for i, chunk in enumerate([rows[:3], rows[3:8], rows[8:]]):
+        land(spark, landing, chunk, READINGS_SCHEMA, i + 1)
+    q = (
+        stream_count_windows(stream_folder(spark, landing, READINGS_SCHEMA, 1), 5, slide)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", str(workdir / "ck"))
+        .trigger(availableNow=True)
+        .start(str(workdir / "out"))
+    )
+    run_available(q)
+    norm = lambda df: sorted((r["id"], r["window_no"], tuple(r["vcs"])) for r in df.collect())
+    table = running.count_windows(spark.createDataFrame(rows, READINGS_SCHEMA), 5, slide)
+    assert norm(spark.read.parquet(str(workdir / "out"))) == norm(table)

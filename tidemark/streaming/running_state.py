@@ -82,3 +82,62 @@ def running_levels(readings: DataFrame, key: str = "id") -> DataFrame:
     return readings.select("seq", key, "ts", "vc").groupBy(key).transformWithStateInPandas(
         statefulProcessor=RunningLevels(), outputStructType=OUTPUT, outputMode="Append", timeMode="None"
     )
+
+
+COUNT_STATE = T.StructType(
+    [T.StructField("n", T.LongType()), T.StructField("tail", T.ArrayType(T.IntegerType()))]
+)
+
+COUNT_OUTPUT = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("window_no", T.LongType()),
+        T.StructField("row_count", T.IntegerType()),
+        T.StructField("vcs", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+
+class CountWindows(StatefulProcessor):
+    """Count windows over a sensor's levels: every ``slide`` rows, the last
+    ``size`` rows (``slide == size`` gives tumbling blocks with the incomplete
+    tail held back).  State is the row count and the last ``size - 1`` levels."""
+
+    def __init__(self, size: int, slide: int):
+        self.size = size
+        self.slide = slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("count_window", COUNT_STATE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pdf[pdf["vc"].notna()].sort_values("seq")
+        n, tail = 0, []
+        if self.acc.exists():
+            n, tail = self.acc.get()
+            tail = list(tail)
+        out = []
+        for v in pdf["vc"].astype("int64").tolist():
+            n += 1
+            tail.append(int(v))
+            if len(tail) > self.size:
+                tail.pop(0)
+            if n % self.slide == 0 and (self.slide != self.size or len(tail) == self.size):
+                out.append((key[0], n // self.slide, len(tail), list(tail)))
+        keep = self.size - 1 if self.slide != self.size else (n % self.size)
+        self.acc.update((n, tail[len(tail) - keep :] if keep else []))
+        if out:
+            yield pd.DataFrame(out, columns=["id", "window_no", "row_count", "vcs"])
+
+    def close(self) -> None:
+        pass
+
+
+def count_windows(readings: DataFrame, size: int, slide: int | None = None, key: str = "id") -> DataFrame:
+    """Stream form of :func:`tidemark.operators.running.count_windows`."""
+    proc = CountWindows(size, slide or size)
+    out = readings.select("seq", key, "vc").groupBy(key).transformWithStateInPandas(
+        statefulProcessor=proc, outputStructType=COUNT_OUTPUT, outputMode="Append", timeMode="None"
+    )
+    return out if slide else out.drop("row_count")
