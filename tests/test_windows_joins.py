@@ -162,3 +162,15 @@ def test_threshold_sweep_never_rises(spark, delays):
     rows = sorted((r["delay_s"], r["late_rows"]) for r in lateness.lateness_threshold_sweep(df, delays, 10).collect())
     counts = [c for _, c in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_apply_per_window(spark):
+    import pandas as pd
+
+    df = one_window(readings(spark, WINDOW_LINES))
+
+    def spread(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"id": [pdf["id"].iloc[0]], "spread": [int(pdf["vc"].max() - pdf["vc"].min())]})
+
+    out = windows.apply_per_window(df, "id", "pt", "20 seconds", spread, "id string, spread int")
+    assert sorted(map(tuple, out.collect())) == [("s1", 6), ("s2", 2), ("s3", 1)]

@@ -165,3 +165,14 @@ def _session_rows(sessions: DataFrame, key: str, aggs: Sequence[Column]) -> Data
         F.timestamp_micros("_emax").alias("session_end"),
         *rest,
     )
+
+
+def apply_per_window(df: DataFrame, key: str, time_col: str, size: str, fn, schema) -> DataFrame:
+    """Run a pandas function over the rows of each key and tumbling window.
+
+    ``fn`` gets one pandas DataFrame per (key, window), with the window as a
+    ``_w`` struct column, and returns rows of ``schema``.  A window's rows form
+    one group, so use this for logic that needs them all at once; aggregates
+    that merge belong in ``groupBy().agg()``.
+    """
+    return df.withColumn("_w", F.window(time_col, size)).groupBy(key, "_w").applyInPandas(fn, schema)
