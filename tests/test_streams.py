@@ -38,6 +38,7 @@ def test_landed_ingest_resumes_without_loss_or_repeats(spark, workdir):
     import datetime as dt
 
     at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # made-up landed lines, some deliberately malformed
     batches = [
         [("f1", 1, at, "s1,1,1"), ("f1", 2, at, "bad"), ("f1", 3, at, "s2,2,2")],
         [("f2", 1, at, "s1,3,x"), ("f2", 2, at, "s3,4,4")],
@@ -45,7 +46,10 @@ def test_landed_ingest_resumes_without_loss_or_repeats(spark, workdir):
     ]
     landing, out, ck = str(workdir / "landing"), str(workdir / "out"), str(workdir / "ck")
     land(spark, landing, batches[0], READING_LINES_SCHEMA, 1)
-    lines = lambda: stream_folder(spark, landing, READING_LINES_SCHEMA, 1)
+
+    def lines():
+        return stream_folder(spark, landing, READING_LINES_SCHEMA, 1)
+
     run_available(ingest.ingest_landed_lines(lines(), out, ck))
     land(spark, landing, batches[1], READING_LINES_SCHEMA, 2)
     land(spark, landing, batches[2], READING_LINES_SCHEMA, 3)
@@ -62,11 +66,18 @@ def test_topic_ingest_restart_keeps_offsets_unique(spark, workdir):
     import datetime as dt
 
     at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    rec = lambda p, o, v: ("sensor-levels", p, o, at, bytearray(b"k"), bytearray(v))
+
+    # made-up topic records; one payload holds an invalid UTF-8 byte on purpose
+    def rec(p, o, v):
+        return ("sensor-levels", p, o, at, bytearray(b"k"), bytearray(v))
+
     other = ("gateway-status", 0, 0, at, None, bytearray(b"gw01 up"))
     landing, out, ck = str(workdir / "landing"), str(workdir / "out"), str(workdir / "ck")
     land(spark, landing, [rec(0, 0, b"s1,1,1"), rec(0, 1, b"s1,\xff2,1"), other], TOPIC_RECORDS_SCHEMA, 1)
-    stream = lambda: stream_folder(spark, landing, TOPIC_RECORDS_SCHEMA, 1)
+
+    def stream():
+        return stream_folder(spark, landing, TOPIC_RECORDS_SCHEMA, 1)
+
     run_available(ingest.ingest_topic(stream(), "sensor-levels", out, ck))
     land(spark, landing, [rec(1, 0, b"s2,5,5"), rec(0, 2, b"s1,1,1")], TOPIC_RECORDS_SCHEMA, 2)
     run_available(ingest.ingest_topic(stream(), "sensor-levels", out, ck))
@@ -180,7 +191,10 @@ def test_late_window_report_stream_matches_table(spark, workdir):
         ts = t - rnd.choice([0, 0, 0, 1, 3, 6, 9, 20])
         rows.append((seq, f"k{rnd.randrange(3)}", ts, rnd.choice([1, 2, None]), at, 0))
     landing, out, st, ck = (str(workdir / n) for n in ("landing", "out", "state", "ck"))
-    stream = lambda: stream_folder(spark, landing, READINGS_SCHEMA, 1)
+
+    def stream():
+        return stream_folder(spark, landing, READINGS_SCHEMA, 1)
+
     # two files, stop, two more files, restart on the same checkpoint
     for i in range(2):
         land(spark, landing, rows[i * 60 : (i + 1) * 60], READINGS_SCHEMA, i + 1)
@@ -279,6 +293,9 @@ def test_count_windows_stream_across_batches(spark, workdir, slide):
         .start(str(workdir / "out"))
     )
     run_available(q)
-    norm = lambda df: sorted((r["id"], r["window_no"], tuple(r["vcs"])) for r in df.collect())
+
+    def norm(df):
+        return sorted((r["id"], r["window_no"], tuple(r["vcs"])) for r in df.collect())
+
     table = running.count_windows(spark.createDataFrame(rows, READINGS_SCHEMA), 5, slide)
     assert norm(spark.read.parquet(str(workdir / "out"))) == norm(table)

@@ -78,6 +78,7 @@ def test_decode_utf8_per_byte(spark):
     assert got == ["ab��cd", "x��y", "���z", "\U0001f600", "plain", "��"]
 
 
+# made-up reading lines, most of them deliberately malformed
 @pytest.mark.parametrize(
     "line, expected",
     [
