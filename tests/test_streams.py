@@ -299,3 +299,22 @@ def test_count_windows_stream_across_batches(spark, workdir, slide):
 
     table = running.count_windows(spark.createDataFrame(rows, READINGS_SCHEMA), 5, slide)
     assert norm(spark.read.parquet(str(workdir / "out"))) == norm(table)
+
+
+def test_keyed_table_snapshots_keep_current_rows(spark, workdir):
+    table = KeyedTable(spark, str(workdir / "kt"), ["k"], ["k", "v", "done"], compact_every=2, retire=F.col("done"))
+    schema = "k string, v int, done boolean"
+    updates = [
+        [("a", 1, False), ("b", 1, False)],
+        [("a", 2, False)],
+        [("b", 2, True), ("c", 1, False)],
+        [("c", 2, False)],
+        [("a", 3, False)],
+    ]
+    for i, rows in enumerate(updates):
+        assert table.apply(spark.createDataFrame(rows, schema), i)
+    assert not table.apply(spark.createDataFrame(updates[0], schema), 0)
+    got = sorted(map(tuple, table.current().collect()))
+    # b was retired by the snapshot at batch 2 (finished rows leave the state)
+    assert got == [("a", 3, False), ("c", 2, False)]
+    assert table._latest_snapshot()[0] == 4

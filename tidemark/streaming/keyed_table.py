@@ -1,19 +1,26 @@
 """A keyed Parquet table updated once per micro-batch, safe to replay.
 
 Each micro-batch writes the new rows of the keys it changed into its own
-folder ``batch=<id>/attempt=<uuid>``.  A batch is applied at most once: a
-batch whose folder already holds a committed attempt (``_SUCCESS``) is
+folder ``deltas/batch=<id>/attempt=<uuid>``.  A batch is applied at most once:
+a batch whose folder already holds a committed attempt (``_SUCCESS``) is
 skipped, which is what happens when Spark replays a micro-batch after a
 failure.  Nothing is ever deleted.  The current table is, for every key, the
 row of the latest batch that touched it.
+
+Every ``compact_every`` batches the current table is also written whole as a
+snapshot; readers start from the latest committed snapshot and read only the
+deltas after it, so reading the state does not grow with the number of
+batches.  A ``retire`` predicate leaves rows that can no longer change out of
+the snapshot.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -23,11 +30,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [str(s.getPath().toString()) for s in found] if found is not None else []
+
+
 def committed(spark: SparkSession, batch_dir: str) -> bool:
-    fs, _ = _fs(spark, batch_dir)
-    jvm = spark.sparkContext._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/attempt=*/_SUCCESS"))
-    return found is not None and len(found) > 0
+    """True when ``batch_dir`` holds an attempt whose write committed."""
+    return len(_glob(spark, f"{batch_dir}/attempt=*/_SUCCESS")) > 0
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,33 +47,82 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        compact_every: int = 50,
+        retire: Column | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.columns = list(columns)
+        self.values = [c for c in self.columns if c not in self.keys]
+        self.compact_every = compact_every
+        self.retire = retire
+
+    @property
+    def deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
+    def applied(self, batch_id: int) -> bool:
+        return committed(self.spark, f"{self.deltas}/batch={batch_id}")
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        best = None
+        for marker in _glob(self.spark, f"{self.snapshots}/batch=*/attempt=*/_SUCCESS"):
+            m = re.search(r"/batch=(\d+)/", marker)
+            if m and (best is None or int(m.group(1)) > best[0]):
+                best = (int(m.group(1)), marker.rsplit("/", 1)[0])
+        return best
 
     def current(self) -> DataFrame | None:
         """Latest row per key, or None while nothing has been committed."""
-        if not exists(self.spark, self.root):
+        snap = self._latest_snapshot()
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(snap[1]).select(*self.keys, *self.values, F.lit(snap[0]).alias("batch")))
+        if exists(self.spark, self.deltas):
+            d = self.spark.read.parquet(self.deltas)
+            if snap is not None:
+                d = d.where(F.col("batch") > snap[0])
+            parts.append(d.select(*self.keys, *self.values, F.col("batch").cast("int").alias("batch")))
+        if not parts:
             return None
-        raw = self.spark.read.parquet(self.root)
+        raw = parts[0]
+        for p in parts[1:]:
+            raw = raw.unionByName(p)
         latest = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
-        return (
-            raw.withColumn("_r", F.row_number().over(latest))
-            .where(F.col("_r") == 1)
-            .select(*self.keys, *[c for c in self.columns if c not in self.keys])
-        )
+        return raw.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(*self.keys, *self.values)
 
     def apply(self, rows: DataFrame, batch_id: int) -> bool:
         """Write ``rows`` (new values of changed keys) as batch ``batch_id``.
 
         Returns False when the batch was already applied.
         """
-        batch_dir = f"{self.root}/batch={batch_id}"
-        if committed(self.spark, batch_dir):
+        if self.applied(batch_id):
             return False
-        rows.select(*self.keys, *[c for c in self.columns if c not in self.keys]).write.mode("errorifexists").parquet(
-            f"{batch_dir}/attempt={uuid.uuid4().hex}"
-        )
+        folder = f"{self.deltas}/batch={batch_id}"
+        rows.select(*self.keys, *self.values).write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.snapshot(batch_id)
         return True
+
+    def snapshot(self, batch_id: int) -> None:
+        """Write the whole current table as of ``batch_id``, without retired rows."""
+        folder = f"{self.snapshots}/batch={batch_id}"
+        if committed(self.spark, folder):
+            return
+        cur = self.current()
+        if cur is None:
+            return
+        if self.retire is not None:
+            cur = cur.where(~self.retire)
+        cur.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")

@@ -39,7 +39,7 @@ EMISSION = ["id", "window_start", "window_end", "revision", "row_count"]
 
 def _tables(spark: SparkSession, state_dir: str) -> tuple[KeyedTable, KeyedTable]:
     clock = KeyedTable(spark, f"{state_dir}/clock", ["k"], ["k", "max_ts"])
-    wins = KeyedTable(spark, f"{state_dir}/windows", ["id", "start"], WINDOW_STATE)
+    wins = KeyedTable(spark, f"{state_dir}/windows", ["id", "start"], WINDOW_STATE, retire=F.col("finished"))
     return clock, wins
 
 
@@ -63,7 +63,7 @@ def process_batch(
 ) -> None:
     spark = batch.sparkSession
     clock, wins = _tables(spark, state_dir)
-    if committed(spark, f"{wins.root}/batch={batch_id}"):
+    if wins.applied(batch_id):
         return
     prev = clock.current()
     m_prev = prev.first()["max_ts"] if prev is not None else None

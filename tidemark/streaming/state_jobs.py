@@ -80,7 +80,7 @@ def upsert_sensor_state(readings_stream: DataFrame, state_dir: str, checkpoint_d
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = KeyedTable(spark, state_dir, ["id"], SENSOR_STATE_COLUMNS)
-        if committed(spark, f"{table.root}/batch={batch_id}"):
+        if table.applied(batch_id):
             return
         changes = sensor_changes(batch)
         old = table.current()
@@ -114,7 +114,7 @@ def count_words_stream(lines_stream: DataFrame, out_dir: str, state_dir: str, ch
         spark = batch.sparkSession
         table = KeyedTable(spark, state_dir, ["word"], ["word", "total"])
         out_batch = f"{out_dir}/batch={batch_id}"
-        if committed(spark, f"{table.root}/batch={batch_id}"):
+        if table.applied(batch_id):
             return
         counted = words.running_word_counts(batch)
         old = table.current()
@@ -154,7 +154,7 @@ def jump_alerts_stream(
         spark = batch.sparkSession
         table = KeyedTable(spark, state_dir, ["id"], ["id", "last_seq", "last_vc"])
         out_batch = f"{out_dir}/batch={batch_id}"
-        if committed(spark, f"{table.root}/batch={batch_id}"):
+        if table.applied(batch_id):
             return
         levels = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
         old = table.current()
