@@ -82,9 +82,13 @@ def test_heavy_words_bounded_counters_on_skewed_input(spark):
     assert got["hot"] == pytest.approx(3000 / n, rel=0.1)
 
 
-def test_topic_reading_ingest_matches_python_parse(spark, base, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_reading_ingest_matches_python_parse(spark, data_dir, folder):
     import pyarrow.parquet as pq
 
+    base = os.path.join(data_dir, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"{folder} is not present")
     t = pq.read_table(os.path.join(base, "topic_records.parquet")).to_pandas()
     t = t[t.topic == "sensor-levels"]
     expected = set()
@@ -103,8 +107,11 @@ def test_topic_reading_ingest_matches_python_parse(spark, base, data_dir):
         if not (-(2**63) <= ts < 2**63 and -(2**31) <= vc < 2**31):
             continue
         expected.add((rec.partition, rec.offset, fields[0], ts, vc))
-    got = {(r["partition"], r["offset"], r["id"], r["ts"], r["vc"]) for r in stream_jobs.topic_reading_ingest(spark, base).collect()}
-    assert got == expected
+    rows = stream_jobs.topic_reading_ingest(spark, base).collect()
+    got = {(r["partition"], r["offset"], r["id"], r["ts"], r["vc"]) for r in rows}
+    assert got == expected and len(rows) == len(got)
+    decoded = {(r["partition"], r["offset"]): r["value"] for r in stream_jobs.topic_ingest(spark, base).collect()}
+    assert decoded == {(r.partition, r.offset): bytes(r.value).decode("utf-8", "replace") for r in t.itertuples()}
 
 
 def test_partition_laws(spark, data_dir):
