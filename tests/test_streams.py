@@ -318,3 +318,21 @@ def test_keyed_table_snapshots_keep_current_rows(spark, workdir):
     # b was retired by the snapshot at batch 2 (finished rows leave the state)
     assert got == [("a", 3, False), ("c", 2, False)]
     assert table._latest_snapshot()[0] == 4
+
+
+def test_lateness_audit_stream_continues_clock(spark, workdir):
+    import datetime as dt
+
+    from tidemark.operators import lateness
+    from tidemark.streaming import late_report
+
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    ts = [1, 12, 6, 15, 16, 3, 30, 22, 41, 29]
+    rows = [(i, "k", t, 1, at, 0) for i, t in enumerate(ts)]
+    landing, out, st, ck = (str(workdir / n) for n in ("landing", "out", "state", "ck"))
+    for i, chunk in enumerate([rows[:3], rows[3:7], rows[7:]]):
+        land(spark, landing, chunk, READINGS_SCHEMA, i + 1)
+    run_available(late_report.start_audit(stream_folder(spark, landing, READINGS_SCHEMA, 1), out, st, ck))
+    got = sorted(map(tuple, spark.read.parquet(out).select(*late_report.AUDIT).collect()))
+    expected = sorted(map(tuple, lateness.lateness_audit(spark.createDataFrame(rows, READINGS_SCHEMA)).collect()))
+    assert got == expected

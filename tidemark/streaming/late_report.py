@@ -163,3 +163,42 @@ def emissions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/late").select(*columns)
+
+
+AUDIT = ["seq", "id", "ts", "max_ts", "lag", "class"]
+
+
+def start_audit(
+    readings: DataFrame, out_dir: str, state_dir: str, checkpoint_dir: str, size_s: int = 10, delay_s: int = 2, lateness_s: int = 3
+) -> StreamingQuery:
+    """Tag every reading of a stream with its lag behind the newest event time
+    and its lateness class, continuing the watermark clock across micro-batches."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clock, _ = _tables(spark, state_dir)
+        if clock.applied(batch_id):
+            return
+        prev = clock.current()
+        m_prev = prev.first()["max_ts"] if prev is not None else None
+        scanned = global_running_max(batch.select("seq", "id", "ts"), {"_m": "ts"})
+        m = F.greatest(F.col("_m"), F.lit(m_prev).cast("bigint")) if m_prev is not None else F.col("_m")
+        tagged = scanned.withColumn("max_ts", m).select(
+            "seq",
+            "id",
+            "ts",
+            "max_ts",
+            (F.col("max_ts") - F.col("ts")).alias("lag"),
+            lateness_class(F.col("max_ts"), F.col("ts"), size_s, delay_s, lateness_s).alias("class"),
+        )
+        _write_once(tagged, f"{out_dir}/batch={batch_id}")
+        m_end = spark.read.parquet(f"{out_dir}/batch={batch_id}").agg(F.max("max_ts")).first()[0]
+        if m_end is not None:
+            clock.apply(spark.createDataFrame([(0, int(m_end))], "k int, max_ts bigint"), batch_id)
+
+    return (
+        readings.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
