@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from tidemark.sources.tables import READINGS_SCHEMA
 from tidemark.sources.text_files import numbered, read_text_lines
 from tidemark.streaming import windows as swin
