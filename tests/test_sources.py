@@ -14,6 +14,7 @@ def test_read_text_lines_keeps_lines_exactly(spark, tmp_path):
     (folder / "a.txt").write_bytes("first\n\n  spaced \t\nlast\r\n".encode())
     (folder / "b.txt").write_bytes("café é\nno newline".encode())
     (folder / "c.txt").write_bytes(b"")
+    (folder / "d.txt").write_bytes(b"x\n\n")
     got = sorted((os.path.basename(r["file"]), r["line_no"], r["value"]) for r in read_text_lines(spark, str(folder)).collect())
     assert got == [
         ("a.txt", 1, "first"),
@@ -22,6 +23,8 @@ def test_read_text_lines_keeps_lines_exactly(spark, tmp_path):
         ("a.txt", 4, "last\r"),
         ("b.txt", 1, "café é"),
         ("b.txt", 2, "no newline"),
+        ("d.txt", 1, "x"),
+        ("d.txt", 2, ""),
     ]
 
 
@@ -90,3 +93,29 @@ def test_stream_top_levels_chain(spark, tmp_path):
     got = sorted((int(r["window_start"].timestamp()), r["rank"], r["vc"], r["count"]) for r in spark.table("stream_top").collect())
     assert (0, 1, 2, 2) in got and (0, 2, 1, 1) in got
     assert (-5, 1, 2, 2) in got
+
+
+def test_landed_text_files_ingest_across_restarts(spark, tmp_path):
+    from tidemark.sources.text_files import landed_text_stream
+    from tidemark.streaming import ingest
+
+    land = tmp_path / "inbox"
+    land.mkdir()
+    # made-up landed files; some lines are deliberately malformed
+    (land / "a.txt").write_bytes("\ufeffs1,1,1\ns1,x,2\ns2,3,3\r\n".encode())
+    os.utime(land / "a.txt", (1_700_000_001, 1_700_000_001))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_available(ingest.ingest_landed_lines(landed_text_stream(spark, str(land)), out, ck))
+    (land / "b.txt").write_bytes(b"s3,4,4\n\ns4,5,5,extra\n")
+    os.utime(land / "b.txt", (1_700_000_002, 1_700_000_002))
+    run_available(ingest.ingest_landed_lines(landed_text_stream(spark, str(land)), out, ck))
+    acc = sorted(
+        (os.path.basename(r["file"]), r["line_no"], r["id"], r["ts"], r["vc"])
+        for r in ingest.accepted(spark, out, ["file", "line_no", "id", "ts", "vc"]).collect()
+    )
+    rej = sorted(
+        (os.path.basename(r["file"]), r["line_no"], r["reason"])
+        for r in ingest.rejected(spark, out, ["file", "line_no", "reason"]).collect()
+    )
+    assert acc == [("a.txt", 1, "s1", 1, 1), ("b.txt", 1, "s3", 4, 4), ("b.txt", 3, "s4", 5, 5)]
+    assert rej == [("a.txt", 2, "bad_ts"), ("a.txt", 3, "bad_vc"), ("b.txt", 2, "too_few_fields")]

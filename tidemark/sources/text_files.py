@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, folder: str, with_landed_at: bool = False) -> DataFrame:
-    """``file, line_no, value`` (plus ``landed_at``, the file's modification time)."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+def _numbered_lines(raw: DataFrame, with_landed_at: bool) -> DataFrame:
     files = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value"),
     )
     # a final newline ends the last line rather than starting an empty one
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", "\n\\z", "")
     lines = files.select(
         "file",
         "landed_at",
@@ -34,6 +32,24 @@ def read_text_lines(spark: SparkSession, folder: str, with_landed_at: bool = Fal
     return lines.select(*cols, "value")
 
 
+def read_text_lines(spark: SparkSession, folder: str, with_landed_at: bool = False) -> DataFrame:
+    """``file, line_no, value`` (plus ``landed_at``, the file's modification time)."""
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return _numbered_lines(raw, with_landed_at)
+
+
+def landed_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New text files of a landing folder as a stream of ``file, line_no, landed_at, value``.
+
+    Each file is read once, whole, when it first appears; with a checkpoint a
+    restarted query continues with the files it has not seen.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _numbered_lines(reader.text(folder, wholetext=True), with_landed_at=True)
+
+
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """New text files of a landing folder as a stream of lines, with the file path."""
     return spark.readStream.text(folder).select(F.col("_metadata.file_path").alias("file"), "value")
