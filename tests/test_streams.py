@@ -336,3 +336,40 @@ def test_lateness_audit_stream_continues_clock(spark, workdir):
     got = sorted(map(tuple, spark.read.parquet(out).select(*late_report.AUDIT).collect()))
     expected = sorted(map(tuple, lateness.lateness_audit(spark.createDataFrame(rows, READINGS_SCHEMA)).collect()))
     assert got == expected
+
+
+def test_late_window_report_replay_after_partial_batch(spark, workdir, monkeypatch):
+    import datetime as dt
+
+    from tidemark.streaming import late_report
+    from tidemark.streaming.keyed_table import KeyedTable as Table
+
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    ts = [1, 12, 6, 15, 16, 3, 30, 22, 41, 29, 33, 50]
+    rows = [(i, "k", t, 1, at, 0) for i, t in enumerate(ts)]
+    first, second = spark.createDataFrame(rows[:6], READINGS_SCHEMA), spark.createDataFrame(rows[6:], READINGS_SCHEMA)
+
+    def run_clean(root):
+        late_report.process_batch(first, 0, f"{root}/out", f"{root}/state")
+        late_report.process_batch(second, 1, f"{root}/out", f"{root}/state")
+        late_report.flush(spark, f"{root}/out", f"{root}/state")
+        return sorted(map(tuple, late_report.emissions(spark, f"{root}/out").collect()))
+
+    clean = run_clean(str(workdir / "clean"))
+    root = str(workdir / "crash")
+    late_report.process_batch(first, 0, f"{root}/out", f"{root}/state")
+    real_apply = Table.apply
+
+    def failing_apply(self, rows, batch_id):
+        if self.root.endswith("clock") and batch_id == 1:
+            raise RuntimeError("simulated driver loss before the clock commit")
+        return real_apply(self, rows, batch_id)
+
+    monkeypatch.setattr(Table, "apply", failing_apply)
+    with pytest.raises(RuntimeError):
+        late_report.process_batch(second, 1, f"{root}/out", f"{root}/state")
+    monkeypatch.setattr(Table, "apply", real_apply)
+    late_report.process_batch(second, 1, f"{root}/out", f"{root}/state")
+    late_report.process_batch(second, 1, f"{root}/out", f"{root}/state")
+    late_report.flush(spark, f"{root}/out", f"{root}/state")
+    assert sorted(map(tuple, late_report.emissions(spark, f"{root}/out").collect())) == clean

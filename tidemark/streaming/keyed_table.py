@@ -75,17 +75,24 @@ class KeyedTable:
     def applied(self, batch_id: int) -> bool:
         return committed(self.spark, f"{self.deltas}/batch={batch_id}")
 
-    def _latest_snapshot(self) -> tuple[int, str] | None:
+    def _latest_snapshot(self, before: int | None = None) -> tuple[int, str] | None:
         best = None
         for marker in _glob(self.spark, f"{self.snapshots}/batch=*/attempt=*/_SUCCESS"):
             m = re.search(r"/batch=(\d+)/", marker)
-            if m and (best is None or int(m.group(1)) > best[0]):
+            if not m or (before is not None and int(m.group(1)) >= before):
+                continue
+            if best is None or int(m.group(1)) > best[0]:
                 best = (int(m.group(1)), marker.rsplit("/", 1)[0])
         return best
 
-    def current(self) -> DataFrame | None:
-        """Latest row per key, or None while nothing has been committed."""
-        snap = self._latest_snapshot()
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """Latest row per key, or None while nothing has been committed.
+
+        With ``before``, the table as it was before batch ``before``: a
+        replayed batch then sees the same state as its first attempt, whatever
+        that attempt managed to write.
+        """
+        snap = self._latest_snapshot(before)
         parts = []
         if snap is not None:
             parts.append(self.spark.read.parquet(snap[1]).select(*self.keys, *self.values, F.lit(snap[0]).alias("batch")))
@@ -93,6 +100,8 @@ class KeyedTable:
             d = self.spark.read.parquet(self.deltas)
             if snap is not None:
                 d = d.where(F.col("batch") > snap[0])
+            if before is not None:
+                d = d.where(F.col("batch") < before)
             parts.append(d.select(*self.keys, *self.values, F.col("batch").cast("int").alias("batch")))
         if not parts:
             return None
@@ -120,7 +129,7 @@ class KeyedTable:
         folder = f"{self.snapshots}/batch={batch_id}"
         if committed(self.spark, folder):
             return
-        cur = self.current()
+        cur = self.current(before=batch_id + 1)
         if cur is None:
             return
         if self.retire is not None:

@@ -63,9 +63,10 @@ def process_batch(
 ) -> None:
     spark = batch.sparkSession
     clock, wins = _tables(spark, state_dir)
-    if wins.applied(batch_id):
+    # the clock is written last, so a batch whose clock entry committed is complete
+    if clock.applied(batch_id):
         return
-    prev = clock.current()
+    prev = clock.current(before=batch_id)
     m_prev = prev.first()["max_ts"] if prev is not None else None
     scanned = global_running_max(batch, {"_m": "ts"})
     m = F.greatest(F.col("_m"), F.lit(m_prev).cast("bigint")) if m_prev is not None else F.col("_m")
@@ -83,7 +84,7 @@ def process_batch(
             F.sum(F.when(F.col("_class") == ON_TIME, 1).otherwise(0)).alias("b0"),
             F.sum(F.when(F.col("_class") == REFIRE, 1).otherwise(0)).alias("bref"),
         )
-        old = wins.current()
+        old = wins.current(before=batch_id)
         if old is None:
             old = spark.createDataFrame([], "id string, start bigint, n0 bigint, nref bigint, closed boolean, finished boolean")
         old = old.where(~F.col("finished"))
@@ -122,9 +123,11 @@ def process_batch(
             (F.col("was_closed") | closes).alias("closed"),
             (F.lit(m_end) >= end + F.lit(delay_s + lateness_s)).alias("finished"),
         )
+        wins.apply(new_state, batch_id)
         if m_end is not None:
             clock.apply(spark.createDataFrame([(0, int(m_end))], "k int, max_ts bigint"), batch_id)
-        wins.apply(new_state, batch_id)
+        elif prev is not None:
+            clock.apply(prev, batch_id)
     finally:
         tagged.unpersist()
 
@@ -179,7 +182,7 @@ def start_audit(
         clock, _ = _tables(spark, state_dir)
         if clock.applied(batch_id):
             return
-        prev = clock.current()
+        prev = clock.current(before=batch_id)
         m_prev = prev.first()["max_ts"] if prev is not None else None
         scanned = global_running_max(batch.select("seq", "id", "ts"), {"_m": "ts"})
         m = F.greatest(F.col("_m"), F.lit(m_prev).cast("bigint")) if m_prev is not None else F.col("_m")

@@ -83,7 +83,7 @@ def upsert_sensor_state(readings_stream: DataFrame, state_dir: str, checkpoint_d
         if table.applied(batch_id):
             return
         changes = sensor_changes(batch)
-        old = table.current()
+        old = table.current(before=batch_id)
         if old is not None:
             old = old.join(changes.select("id"), "id", "left_semi")
         table.apply(merge_sensor_state(old, changes), batch_id)
@@ -117,7 +117,7 @@ def count_words_stream(lines_stream: DataFrame, out_dir: str, state_dir: str, ch
         if table.applied(batch_id):
             return
         counted = words.running_word_counts(batch)
-        old = table.current()
+        old = table.current(before=batch_id)
         if old is not None:
             counted = counted.join(old.withColumnRenamed("total", "_prior"), "word", "left")
         else:
@@ -157,7 +157,7 @@ def jump_alerts_stream(
         if table.applied(batch_id):
             return
         levels = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
-        old = table.current()
+        old = table.current(before=batch_id)
         if old is not None:
             carried = old.join(levels.select("id").distinct(), "id", "left_semi").select(
                 F.col("last_seq").alias("seq"), "id", F.lit(None).cast("bigint").alias("ts"), F.col("last_vc").alias("vc")
