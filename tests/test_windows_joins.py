@@ -174,3 +174,31 @@ def test_apply_per_window(spark):
 
     out = windows.apply_per_window(df, "id", "pt", "20 seconds", spread, "id string, spread int")
     assert sorted(map(tuple, out.collect())) == [("s1", 6), ("s2", 2), ("s3", 1)]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sessions_segmented_match_plain(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows, t = [], 0
+    for i in range(300):
+        t += rnd.choice([0, 1, 1, 2, 3, 5, 9])
+        rows.append((i, rnd.choice(["hot", "hot", "hot", "a", "b"]), t, rnd.choice([0, 500, 2500, 8000])))
+    df = spark.createDataFrame(rows, "seq long, id string, t long, gap_ms long").withColumn("pt", F.timestamp_seconds("t"))
+
+    def both():
+        fixed = windows.fixed_gap_sessions(df, "id", "pt", 2.0, [F.count("*").alias("n"), F.sum("seq").alias("s")])
+        dyn = windows.dynamic_gap_sessions(df, "id", "pt", F.col("gap_ms") * 1000, [F.count("*").alias("n")])
+        return sorted(map(tuple, fixed.collect())), sorted(map(tuple, dyn.collect()))
+
+    plain = both()
+    spark.conf.set("tidemark.scan.shareFactor", "1000")
+    spark.conf.set("tidemark.scan.minSplitRows", "0")
+    spark.conf.set("tidemark.scan.buckets", "11")
+    try:
+        seg = both()
+    finally:
+        for k in ("shareFactor", "minSplitRows", "buckets"):
+            spark.conf.unset(f"tidemark.scan.{k}")
+    assert plain == seg

@@ -96,44 +96,46 @@ def sessionize(df: DataFrame, keys: Sequence[str], start: str, end: str) -> Data
     ``start`` and ``end`` are numeric columns.  Adds ``_sid_seg`` and
     ``_sid_local``, which together name the session of each row.
 
-    Hot keys are cut into segments by ``start``.  Inside a segment, a row opens
-    a new session when its start lies beyond every earlier end.  A segment's
-    first session continues the last session of earlier segments when its
-    start is within their largest end; a small per-segment table, broadcast
-    back, carries that decision along each key.
+    Hot keys are cut into segments by ``start``.  Each segment first learns
+    the largest end of all earlier segments of its key (a small table,
+    broadcast back).  Inside a segment, a row opens a new session when its
+    start lies beyond every earlier end, that one included; rows before the
+    segment's first opening continue the key's last session so far, whose
+    name a second small table carries along the key.
     """
     seg = with_segments(df, keys, start)
+    ends = seg.where(F.col(HEAVY)).groupBy(*keys, SEG).agg(F.max(end).alias("_seg_end"))
+    by_key = Window.partitionBy(*keys).orderBy(SEG)
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_end = ends.select(*keys, SEG, F.max("_seg_end").over(before).alias("_earlier_end"))
+    seeded = seg.join(F.broadcast(earlier_end), [*keys, SEG], "left")
+
     w_seg = in_segment(keys, [start, end])
-    prev_end = F.max(end).over(w_seg.rowsBetween(Window.unboundedPreceding, -1))
+    prev_end = F.greatest(F.max(end).over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.col("_earlier_end"))
     opens = F.when(prev_end.isNull() | (F.col(start) > prev_end), 1).otherwise(0)
-    local = seg.withColumn("_open", opens).withColumn(
+    local = seeded.withColumn("_open", opens).withColumn(
         "_local", F.sum("_open").over(w_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    summary = (
-        local.where(F.col(HEAVY))
-        .groupBy(*keys, SEG)
-        .agg(F.min(start).alias("_min_start"), F.max(end).alias("_max_end"), F.max("_local").alias("_n"))
+    opened = local.where(F.col(HEAVY)).groupBy(*keys, SEG).agg(F.max("_local").alias("_n"))
+    last = opened.select(
+        *keys,
+        SEG,
+        F.last(F.when(F.col("_n") > 0, F.col(SEG)), ignorenulls=True).over(upto).alias("_last_seg"),
+        F.last(F.when(F.col("_n") > 0, F.col("_n")), ignorenulls=True).over(upto).alias("_last_local"),
     )
-    by_key = Window.partitionBy(*keys).orderBy(SEG)
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_max = F.max("_max_end").over(before)
-    fresh = prev_max.isNull() | (F.col("_min_start") > prev_max)
-    s1 = summary.withColumn("_fresh", fresh).withColumn("_anchor", F.col("_fresh") | (F.col("_n") > 1))
-    s2 = s1.withColumn("_last_seg", F.last(F.when(F.col("_anchor"), F.col(SEG)), ignorenulls=True).over(upto))
-    s2 = s2.withColumn("_last_local", F.last(F.when(F.col("_anchor"), F.col("_n")), ignorenulls=True).over(upto))
-    stitched = s2.select(
+    carried = last.select(
         *keys,
         SEG,
-        F.when(F.col("_fresh"), F.col(SEG)).otherwise(F.lag("_last_seg").over(by_key)).alias("_first_seg"),
-        F.when(F.col("_fresh"), F.lit(1)).otherwise(F.lag("_last_local").over(by_key)).alias("_first_local"),
+        F.lag("_last_seg").over(by_key).alias("_carry_seg"),
+        F.lag("_last_local").over(by_key).alias("_carry_local"),
     )
-    joined = local.join(F.broadcast(stitched), [*keys, SEG], "left")
-    is_first = (F.col("_local") == 1) & F.col("_first_seg").isNotNull()
+    joined = local.join(F.broadcast(carried), [*keys, SEG], "left")
+    continues = F.col("_local") == 0
     return joined.select(
         *df.columns,
-        F.when(is_first, F.col("_first_seg")).otherwise(F.col(SEG)).alias("_sid_seg"),
-        F.when(is_first, F.col("_first_local")).otherwise(F.col("_local")).alias("_sid_local"),
+        F.when(continues, F.col("_carry_seg")).otherwise(F.col(SEG)).alias("_sid_seg"),
+        F.when(continues, F.col("_carry_local")).otherwise(F.col("_local")).alias("_sid_local"),
     )
 
 
