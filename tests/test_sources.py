@@ -119,3 +119,37 @@ def test_landed_text_files_ingest_across_restarts(spark, tmp_path):
     )
     assert acc == [("a.txt", 1, "s1", 1, 1), ("b.txt", 1, "s3", 4, 4), ("b.txt", 3, "s4", 5, 5)]
     assert rej == [("a.txt", 2, "bad_ts"), ("a.txt", 3, "bad_vc"), ("b.txt", 2, "too_few_fields")]
+
+
+def test_silent_feed_does_not_stall_windows_under_max_policy(spark, tmp_path):
+    busy, quiet = tmp_path / "busy", tmp_path / "quiet"
+    busy.mkdir()
+    quiet.mkdir()
+    _land(spark, str(busy), _rows([("a", 1, 1)]), 1)
+    _land(spark, str(quiet), _rows([("a", 2, 1)]), 1)
+    _land(spark, str(busy), _rows([("a", 25, 1)]), 2)
+    _land(spark, str(busy), _rows([("a", 26, 1)]), 3)
+
+    def run(policy, name):
+        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", policy)
+        feeds = [
+            spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(d))
+            for d in (busy, quiet)
+        ]
+        q = (
+            swin.multi_feed_window_counts(feeds, 10, 0)
+            .writeStream.format("memory")
+            .queryName(name)
+            .outputMode("append")
+            .option("checkpointLocation", str(tmp_path / f"ck-{name}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_available(q)
+        return sorted((int(r["window_start"].timestamp()), r["row_count"]) for r in spark.table(name).collect())
+
+    try:
+        assert run("max", "feeds_max") == [(0, 2)]
+        assert run("min", "feeds_min") == []
+    finally:
+        spark.conf.unset("spark.sql.streaming.multipleWatermarkPolicy")

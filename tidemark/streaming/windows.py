@@ -61,3 +61,20 @@ def arrival_sessions(readings: DataFrame, gap_s: float, delay_s: int = 0, key: s
     return w.groupBy(key, F.session_window("pt", f"{gap_s} seconds").alias("_s")).agg(
         F.count(F.lit(1)).alias("row_count")
     ).select(key, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), "row_count")
+
+
+def multi_feed_window_counts(feeds: list[DataFrame], size_s: int, delay_s: int, key: str = "id") -> DataFrame:
+    """Keyed tumbling event-time windows over several feed streams.
+
+    Every feed gets its own watermark before the union.  Spark combines them
+    with ``spark.sql.streaming.multipleWatermarkPolicy``: ``min`` (the
+    default) waits for the slowest feed, ``max`` lets a silent feed stop
+    holding the windows back.  Set the policy on the session before starting.
+    """
+    stamped = [with_event_time(f.select(key, "ts"), delay_s) for f in feeds]
+    merged = stamped[0]
+    for s in stamped[1:]:
+        merged = merged.unionByName(s)
+    return merged.groupBy(key, F.window("et", f"{size_s} seconds").alias("_w")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    ).select(key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "row_count")
