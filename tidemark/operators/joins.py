@@ -76,17 +76,33 @@ def any_match_within(
     right_ts: str,
     lower_s: int,
     upper_s: int,
-    left_id: str = "seq",
     flag: str = "matched",
+    bucket_s: int = 60,
 ) -> DataFrame:
     """Every left row once, with ``flag`` true when at least one right row has
-    equal key and a time within the bounds.  Matches are reduced to distinct
-    left ids before joining back, so one left row never multiplies."""
-    r = right.select(F.col(key), F.col(right_ts).alias("_rts"))
-    hits = (
-        interval_join(left.select(key, left_id, left_ts), r, key, left_ts, "_rts", lower_s, upper_s)
-        .select(left_id)
-        .distinct()
-        .withColumn(flag, F.lit(True))
+    equal key and ``left_ts + lower_s <= right_ts <= left_ts + upper_s``.
+
+    Each right time is copied into the (at most two) ``bucket_s`` buckets of
+    left times that can match it and collected per (key, bucket); a list holds
+    one bucket's right times of one key, so its size is bounded by the right
+    side's rate.  Left rows then need a single left join on (key, bucket) and
+    an ``exists`` test; no left row is multiplied or shuffled twice.
+    """
+    if upper_s - lower_s >= bucket_s:
+        bucket_s = upper_s - lower_s + 1
+    u = F.col(right_ts)
+    first = F.floor((u - F.lit(upper_s)) / F.lit(bucket_s))
+    last = F.floor((u - F.lit(lower_s)) / F.lit(bucket_s))
+    lists = (
+        right.select(key, u.alias("_u"), F.explode(F.sequence(first, last)).alias("_b"))
+        .groupBy(key, "_b")
+        .agg(F.collect_list("_u").alias("_times"))
+    )
+    t = F.col(left_ts)
+    lb = left.withColumn("_b", F.floor(t / F.lit(bucket_s)))
+    hit = F.exists("_times", lambda x: (x >= t + F.lit(lower_s)) & (x <= t + F.lit(upper_s)))
+    return (
+        lb.join(lists, [key, "_b"], "left")
+        .withColumn(flag, F.coalesce(hit, F.lit(False)))
+        .drop("_b", "_times")
     )
-    return left.join(hits, left_id, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

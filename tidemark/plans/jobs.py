@@ -210,7 +210,7 @@ def rain_response_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and hour, how many readings had rain reported from 2 s before to 1 s after."""
     lv = _readings(spark, base_dir).select("seq", "id", "ts", "vc")
     rn = read_table(spark, base_dir, "rainfall").where(F.col("mm").isNotNull()).select("id", F.col("ts").alias("rain_ts"))
-    flagged = joins.any_match_within(lv, rn, "id", "ts", "rain_ts", -2, 1, "seq", "rainy")
+    flagged = joins.any_match_within(lv, rn, "id", "ts", "rain_ts", -2, 1, "rainy")
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(3600))
     return flagged.groupBy("id", start.alias("_start")).agg(
         F.count(F.lit(1)).alias("readings"),
