@@ -227,12 +227,16 @@ def test_running_levels_state_across_batches(spark, workdir):
         .start(str(workdir / "out"))
     )
     run_available(q)
-    got = {r["seq"]: (r["first_ts"], r["sum_vc"], r["max_vc"], r["avg_vc"]) for r in spark.read.parquet(str(workdir / "out")).collect()}
+    got = {
+        r["seq"]: (r["first_ts"], r["sum_vc"], r["max_vc"], r["avg_vc"], r["best_seq"], r["best_ts"])
+        for r in spark.read.parquet(str(workdir / "out")).collect()
+    }
     table = spark.createDataFrame([r for p in parts for r in p], READINGS_SCHEMA)
     sums = {r["seq"]: (r["ts"], r["vc"]) for r in running.running_sum(table).collect()}
     maxes = {r["seq"]: r["vc"] for r in running.running_max(table).collect()}
     avgs = {r["seq"]: r["avg"] for r in running.running_avg(table).collect()}
-    assert got == {s: (sums[s][0], sums[s][1], maxes[s], avgs[s]) for s in sums}
+    best = {r["seq"]: (r["best_seq"], r["ts"]) for r in running.running_max_by(table).collect()}
+    assert got == {s: (sums[s][0], sums[s][1], maxes[s], avgs[s], *best[s]) for s in sums}
 
 
 def test_stream_joins_match_table_joins(spark, workdir):
@@ -373,3 +377,28 @@ def test_late_window_report_replay_after_partial_batch(spark, workdir, monkeypat
     late_report.process_batch(second, 1, f"{root}/out", f"{root}/state")
     late_report.flush(spark, f"{root}/out", f"{root}/state")
     assert sorted(map(tuple, late_report.emissions(spark, f"{root}/out").collect())) == clean
+
+
+def test_event_timers_fire_once_per_key(spark, workdir):
+    import datetime as dt
+
+    from tidemark.streaming.running_state import event_timers
+
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, k, t, 1, at, 0) for i, (k, t) in enumerate([("s1", 1), ("s1", 2), ("s1", 3), ("s2", 2), ("s1", 4), ("s3", 3), ("s3", 9)])]
+    landing = str(workdir / "landing")
+    land(spark, landing, rows[:4], READINGS_SCHEMA, 1)
+    land(spark, landing, rows[4:], READINGS_SCHEMA, 2)
+    land(spark, landing, [(99, "s4", 100, 1, at, 0)], READINGS_SCHEMA, 3)
+    q = (
+        event_timers(stream_folder(spark, landing, READINGS_SCHEMA, 1), 5000)
+        .writeStream.format("memory")
+        .queryName("fired_timers")
+        .outputMode("append")
+        .option("checkpointLocation", str(workdir / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(q)
+    got = sorted((r["id"], int(r["timer_at"].timestamp())) for r in spark.table("fired_timers").collect())
+    assert [g for g in got if g[0] != "s4"] == [("s1", 5), ("s2", 5), ("s3", 5)]

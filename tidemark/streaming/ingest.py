@@ -91,6 +91,21 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, group_id: str |
     return reader.load().select(*KAFKA_COLUMNS)
 
 
+def kafka_batch(
+    spark: SparkSession, servers: str, topic: str, starting: str = "earliest", ending: str = "latest"
+) -> DataFrame:
+    """A Kafka topic between two offset specs as a batch DataFrame (needs the Kafka connector)."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .option("endingOffsets", ending)
+        .load()
+        .select(*KAFKA_COLUMNS)
+    )
+
+
 def decode_topic(records: DataFrame, topic: str, dedupe: bool = False) -> DataFrame:
     """Records of ``topic`` with key and value decoded from UTF-8; each byte
     outside a well-formed sequence becomes one U+FFFD.

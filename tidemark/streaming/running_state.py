@@ -24,6 +24,8 @@ STATE = T.StructType(
         T.StructField("total", T.LongType()),
         T.StructField("best", T.IntegerType()),
         T.StructField("first_ts", T.LongType()),
+        T.StructField("best_seq", T.LongType()),
+        T.StructField("best_ts", T.LongType()),
     ]
 )
 
@@ -36,6 +38,8 @@ OUTPUT = T.StructType(
         T.StructField("sum_vc", T.LongType()),
         T.StructField("max_vc", T.IntegerType()),
         T.StructField("avg_vc", T.DoubleType()),
+        T.StructField("best_seq", T.LongType()),
+        T.StructField("best_ts", T.LongType()),
     ]
 )
 
@@ -49,17 +53,28 @@ class RunningLevels(StatefulProcessor):
         pdf = pdf[pdf["vc"].notna()].sort_values("seq")
         if pdf.empty:
             return
-        n0, total0, best0, first0 = (0, 0, None, None)
+        n0, total0, best0, first0, bseq0, bts0 = (0, 0, None, None, None, None)
         if self.acc.exists():
-            n0, total0, best0, first0 = self.acc.get()
+            n0, total0, best0, first0, bseq0, bts0 = self.acc.get()
         vc = pdf["vc"].astype("int64").to_numpy()
+        seqs = pdf["seq"].to_numpy()
+        tss = pdf["ts"].to_numpy()
         sums = total0 + np.cumsum(vc)
         counts = n0 + np.arange(1, len(vc) + 1)
         maxes = np.maximum.accumulate(vc)
         if best0 is not None:
             maxes = np.maximum(maxes, best0)
+        # the chosen row changes only where a level beats every earlier one
+        before = np.concatenate([[best0 if best0 is not None else np.iinfo("int64").min], maxes[:-1]])
+        rises = vc > before
+        idx = np.where(rises, np.arange(len(vc)), -1)
+        idx = np.maximum.accumulate(idx)
+        best_seq = np.where(idx >= 0, seqs[np.maximum(idx, 0)], bseq0 if bseq0 is not None else 0)
+        best_ts = np.where(idx >= 0, tss[np.maximum(idx, 0)], bts0 if bts0 is not None else 0)
         first_ts = first0 if first0 is not None else int(pdf["ts"].iloc[0])
-        self.acc.update((int(counts[-1]), int(sums[-1]), int(maxes[-1]), int(first_ts)))
+        self.acc.update(
+            (int(counts[-1]), int(sums[-1]), int(maxes[-1]), int(first_ts), int(best_seq[-1]), int(best_ts[-1]))
+        )
         yield pd.DataFrame(
             {
                 "seq": pdf["seq"].to_numpy(),
@@ -69,6 +84,8 @@ class RunningLevels(StatefulProcessor):
                 "sum_vc": sums,
                 "max_vc": maxes.astype("int32"),
                 "avg_vc": sums / counts,
+                "best_seq": best_seq.astype("int64"),
+                "best_ts": best_ts.astype("int64"),
             }
         )
 
@@ -78,7 +95,8 @@ class RunningLevels(StatefulProcessor):
 
 def running_levels(readings: DataFrame, key: str = "id") -> DataFrame:
     """Per reading with a level: running sum, maximum and mean of the sensor,
-    and the time of its first reading, carried across micro-batches."""
+    the time of its first reading, and the earliest reading holding the
+    maximum (``best_seq``, ``best_ts``), carried across micro-batches."""
     return readings.select("seq", key, "ts", "vc").groupBy(key).transformWithStateInPandas(
         statefulProcessor=RunningLevels(), outputStructType=OUTPUT, outputMode="Append", timeMode="None"
     )
@@ -141,3 +159,44 @@ def count_windows(readings: DataFrame, size: int, slide: int | None = None, key:
         statefulProcessor=proc, outputStructType=COUNT_OUTPUT, outputMode="Append", timeMode="None"
     )
     return out if slide else out.drop("row_count")
+
+
+TIMER_OUTPUT = T.StructType([T.StructField("id", T.StringType()), T.StructField("timer_at", T.TimestampType())])
+
+
+class FixedTimer(StatefulProcessor):
+    """Every row registers an event-time timer at the absolute time ``at_ms``
+    for its key; equal registrations merge, so each key's timer fires once,
+    when the watermark passes it."""
+
+    def __init__(self, at_ms: int):
+        self.at_ms = at_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for _ in rows:
+            pass
+        if self.at_ms not in list(self.handle.listTimers()):
+            self.handle.registerTimer(self.at_ms)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        at = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
+        yield pd.DataFrame({"id": [key[0]], "timer_at": [at]})
+
+    def close(self) -> None:
+        pass
+
+
+def event_timers(readings: DataFrame, at_ms: int, delay_s: int = 0, key: str = "id") -> DataFrame:
+    """Stream form of :func:`tidemark.operators.timers.fired_timers` with keyed
+    event-time timers.  Rows behind the watermark are dropped before the
+    processor sees them, as Spark does for event-time state."""
+    from pyspark.sql import functions as F
+
+    stamped = readings.select(key, F.timestamp_seconds("ts").alias("et")).withWatermark("et", f"{delay_s} seconds")
+    return stamped.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=FixedTimer(at_ms), outputStructType=TIMER_OUTPUT, outputMode="Append", timeMode="EventTime"
+    )
