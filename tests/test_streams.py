@@ -402,3 +402,34 @@ def test_event_timers_fire_once_per_key(spark, workdir):
     run_available(q)
     got = sorted((r["id"], int(r["timer_at"].timestamp())) for r in spark.table("fired_timers").collect())
     assert [g for g in got if g[0] != "s4"] == [("s1", 5), ("s2", 5), ("s3", 5)]
+
+
+@pytest.mark.parametrize("kind", ["product", "top_k", "history", "histogram"])
+def test_running_folds_state_across_batches(spark, workdir, kind):
+    from tidemark.streaming.running_state import running_fold
+
+    landing = str(workdir / "landing")
+    parts = _readings_batches(spark)
+    for i, p in enumerate(parts):
+        land(spark, landing, p, READINGS_SCHEMA, i + 1)
+    q = (
+        running_fold(stream_folder(spark, landing, READINGS_SCHEMA, 1), kind)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", str(workdir / "ck"))
+        .trigger(availableNow=True)
+        .start(str(workdir / "out"))
+    )
+    run_available(q)
+    table = spark.createDataFrame([r for p in parts for r in p], READINGS_SCHEMA)
+    ops = {
+        "product": running.running_product,
+        "top_k": lambda d: running.running_top_k(d, 3),
+        "history": running.running_history,
+        "histogram": running.running_histogram,
+    }
+    expected = ops[kind](table)
+
+    def norm(df):
+        return sorted(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.select(*expected.columns).collect())
+
+    assert norm(spark.read.parquet(str(workdir / "out"))) == norm(expected)

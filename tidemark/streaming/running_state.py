@@ -1,8 +1,10 @@
-"""Running aggregates per sensor on a stream, with keyed state.
+"""Running aggregates, count windows and timers per sensor on a stream, with keyed state.
 
-``transformWithStateInPandas`` keeps one small state row per sensor (count,
-sum, maximum, first reading time) in the state store, checkpointed with the
-query.  Within a micro-batch a sensor's rows are sorted by ``seq`` and the
+``transformWithStateInPandas`` keeps each sensor's state in the state store,
+checkpointed with the query: a small row of count, sum, maximum and first
+reading time for the running levels; the last ``size - 1`` levels for count
+windows; a product, the top ``k``, the history list or the level-count map
+for the running folds; and event-time timers.  Within a micro-batch a sensor's rows are sorted by ``seq`` and the
 running values are computed with vectorised cumulative sums seeded from the
 state, so every input row with a level gets one output row, as on tables.
 A sensor's ``seq`` must not go back between micro-batches.
@@ -10,6 +12,7 @@ A sensor's ``seq`` must not go back between micro-batches.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -200,3 +203,126 @@ def event_timers(readings: DataFrame, at_ms: int, delay_s: int = 0, key: str = "
     return stamped.groupBy(key).transformWithStateInPandas(
         statefulProcessor=FixedTimer(at_ms), outputStructType=TIMER_OUTPUT, outputMode="Append", timeMode="EventTime"
     )
+
+
+FOLD_OUTPUTS = {
+    "product": T.StructType(
+        [T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()), T.StructField("product", T.DoubleType())]
+    ),
+    "top_k": T.StructType(
+        [
+            T.StructField("seq", T.LongType()),
+            T.StructField("id", T.StringType()),
+            T.StructField("top", T.ArrayType(T.IntegerType())),
+        ]
+    ),
+    "history": T.StructType(
+        [
+            T.StructField("seq", T.LongType()),
+            T.StructField("id", T.StringType()),
+            T.StructField("history", T.ArrayType(T.IntegerType())),
+        ]
+    ),
+    "histogram": T.StructType(
+        [
+            T.StructField("seq", T.LongType()),
+            T.StructField("id", T.StringType()),
+            T.StructField("vc", T.IntegerType()),
+            T.StructField("count", T.LongType()),
+        ]
+    ),
+}
+
+
+class RunningFold(StatefulProcessor):
+    """Running product, top-k, full history or level histogram per sensor.
+
+    State: value state for the product (with a zero flag) and the top ``k``;
+    list state for the history; map state (level to count) for the histogram.
+    """
+
+    def __init__(self, kind: str, k: int = 3):
+        self.kind = kind
+        self.k = k
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        if self.kind == "product":
+            self.state = handle.getValueState(
+                "product", T.StructType([T.StructField("p", T.DoubleType()), T.StructField("zero", T.BooleanType())])
+            )
+        elif self.kind == "top_k":
+            self.state = handle.getValueState("top", T.StructType([T.StructField("top", T.ArrayType(T.IntegerType()))]))
+        elif self.kind == "history":
+            self.state = handle.getListState("history", T.StructType([T.StructField("vc", T.IntegerType())]))
+        else:
+            self.state = handle.getMapState(
+                "histogram",
+                T.StructType([T.StructField("vc", T.IntegerType())]),
+                T.StructType([T.StructField("count", T.LongType())]),
+            )
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pdf[pdf["vc"].notna()].sort_values("seq")
+        if pdf.empty:
+            return
+        seqs = pdf["seq"].to_numpy()
+        vals = [int(v) for v in pdf["vc"].tolist()]
+        sensor = key[0]
+        if self.kind == "product":
+            p, zero = (1.0, False)
+            if self.state.exists():
+                p, zero = self.state.get()
+            out = []
+            for v in vals:
+                zero = zero or v == 0
+                p = p * float(v) if v != 0 else p
+                out.append(0.0 if zero else p)
+            self.state.update((p, zero))
+            yield pd.DataFrame({"seq": seqs, "id": sensor, "product": out})
+        elif self.kind == "top_k":
+            top = list(self.state.get()[0]) if self.state.exists() else []
+            heap = [int(x) for x in top]
+            heapq.heapify(heap)
+            out = []
+            for v in vals:
+                if len(heap) < self.k:
+                    heapq.heappush(heap, v)
+                elif v > heap[0]:
+                    heapq.heapreplace(heap, v)
+                out.append(sorted(heap, reverse=True))
+            self.state.update((out[-1],))
+            yield pd.DataFrame({"seq": seqs, "id": sensor, "top": out})
+        elif self.kind == "history":
+            earlier = [r[0] for r in self.state.get()] if self.state.exists() else []
+            out = [earlier + vals[: i + 1] for i in range(len(vals))]
+            self.state.appendList([(v,) for v in vals])
+            yield pd.DataFrame({"seq": seqs, "id": sensor, "history": out})
+        else:
+            counts: dict[int, int] = {}
+            if self.state.exists():
+                for level, cnt in self.state.iterator():
+                    counts[level[0]] = cnt[0]
+            rows_out = []
+            for s, v in zip(seqs.tolist(), vals):
+                counts[v] = counts.get(v, 0) + 1
+                rows_out.extend((s, sensor, level, cnt) for level, cnt in counts.items())
+                self.state.updateValue((v,), (counts[v],))
+            yield pd.DataFrame(rows_out, columns=["seq", "id", "vc", "count"])
+
+    def close(self) -> None:
+        pass
+
+
+def running_fold(readings: DataFrame, kind: str, k: int = 3, key: str = "id") -> DataFrame:
+    """Stream forms of the running product, top-k, history and histogram.
+
+    ``kind`` is one of ``product``, ``top_k``, ``history``, ``histogram``; the
+    output columns match the table operators in :mod:`tidemark.operators.running`.
+    """
+    return readings.select("seq", key, "vc").groupBy(key).transformWithStateInPandas(
+        statefulProcessor=RunningFold(kind, k),
+        outputStructType=FOLD_OUTPUTS[kind],
+        outputMode="Append",
+        timeMode="None",
+    )
