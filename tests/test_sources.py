@@ -153,3 +153,35 @@ def test_silent_feed_does_not_stall_windows_under_max_policy(spark, tmp_path):
         assert run("min", "feeds_min") == []
     finally:
         spark.conf.unset("spark.sql.streaming.multipleWatermarkPolicy")
+
+
+def test_stream_sessions_with_row_gaps(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    land = tmp_path / "in"
+    land.mkdir()
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def rows(items):
+        return [(i, "a", g, 1, base + dt.timedelta(seconds=t), 0) for i, (t, g) in items]
+
+    # ts holds each row's gap in milliseconds, as the dynamic sessions use it
+    _land(spark, str(land), rows([(0, (0, 5000)), (1, (1, 1000)), (2, (4, 1000))]), 1)
+    _land(spark, str(land), rows([(3, (100, 1000))]), 2)
+    _land(spark, str(land), rows([(4, (200, 1000))]), 3)
+    stream = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(land))
+    gap = F.expr("make_interval(0, 0, 0, 0, 0, 0, ts / 1000)")
+    q = (
+        swin.arrival_sessions(stream, gap)
+        .writeStream.format("memory")
+        .queryName("row_gap_sessions")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(q)
+    got = sorted((r["session_start"], r["session_end"], r["row_count"]) for r in spark.table("row_gap_sessions").collect())
+    naive = base.replace(tzinfo=None)
+    assert got[0] == (naive, naive + dt.timedelta(seconds=5), 3)

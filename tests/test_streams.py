@@ -433,3 +433,19 @@ def test_running_folds_state_across_batches(spark, workdir, kind):
         return sorted(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.select(*expected.columns).collect())
 
     assert norm(spark.read.parquet(str(workdir / "out"))) == norm(expected)
+
+
+def test_jump_alerts_ttl_stream_matches_table(spark, workdir):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    vals = [(0, 5), (3, 30), (20, 45), (22, 10), (40, 60), (41, 90), (45, 70)]
+    rows = [(i, "a", i, v, base + dt.timedelta(seconds=t), 0) for i, (t, v) in enumerate(vals)]
+    landing, out, st, ck = (str(workdir / n) for n in ("landing", "out", "state", "ck"))
+    for i, chunk in enumerate([rows[:3], rows[3:5], rows[5:]]):
+        land(spark, landing, chunk, READINGS_SCHEMA, i + 1)
+    run_available(state_jobs.jump_alerts_stream(stream_folder(spark, landing, READINGS_SCHEMA, 1), out, st, ck, ttl_s=10.0))
+    got = sorted(map(tuple, spark.read.parquet(out).select(*state_jobs.ALERT_OUT).collect()))
+    expected = running.jump_alerts(spark.createDataFrame(rows, READINGS_SCHEMA), 10, ttl_s=10.0)
+    assert got == sorted(map(tuple, expected.select(*state_jobs.ALERT_OUT).collect()))
+    assert [g[0] for g in got] == [1, 3, 5, 6]

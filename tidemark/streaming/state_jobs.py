@@ -143,34 +143,45 @@ ALERT_OUT = ["seq", "id", "vc", "prev_vc"]
 
 
 def jump_alerts_stream(
-    readings_stream: DataFrame, out_dir: str, state_dir: str, checkpoint_dir: str, threshold: int = 10
+    readings_stream: DataFrame,
+    out_dir: str,
+    state_dir: str,
+    checkpoint_dir: str,
+    threshold: int = 10,
+    ttl_s: float | None = None,
 ) -> StreamingQuery:
-    """Jump alerts written per micro-batch; each sensor's last level is kept
-    in a keyed table so that the first reading of a batch compares with the
-    previous batch.  A sensor's readings must arrive in ``seq`` order across
-    micro-batches."""
+    """Jump alerts written per micro-batch; each sensor's last level (and its
+    arrival time, for ``ttl_s``) is kept in a keyed table so that the first
+    reading of a batch compares with the previous batch.  A sensor's readings
+    must arrive in ``seq`` order across micro-batches."""
+    cols = ["seq", "id", "ts", "vc"] + (["pt"] if ttl_s is not None else [])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = KeyedTable(spark, state_dir, ["id"], ["id", "last_seq", "last_vc"])
+        table = KeyedTable(spark, state_dir, ["id"], ["id", "last_seq", "last_vc", "last_pt"])
         out_batch = f"{out_dir}/batch={batch_id}"
         if table.applied(batch_id):
             return
-        levels = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+        levels = batch.where(F.col("vc").isNotNull()).select(*cols)
         old = table.current(before=batch_id)
         if old is not None:
             carried = old.join(levels.select("id").distinct(), "id", "left_semi").select(
-                F.col("last_seq").alias("seq"), "id", F.lit(None).cast("bigint").alias("ts"), F.col("last_vc").alias("vc")
+                F.col("last_seq").alias("seq"),
+                "id",
+                F.lit(None).cast("bigint").alias("ts"),
+                F.col("last_vc").alias("vc"),
+                *([F.col("last_pt").alias("pt")] if ttl_s is not None else []),
             )
             seeded = levels.unionByName(carried)
         else:
             seeded = levels
-        alerts = running.jump_alerts(seeded, threshold)
+        alerts = running.jump_alerts(seeded, threshold, ttl_s=ttl_s)
         fresh = alerts.join(levels.select("seq"), "seq", "left_semi").select(*ALERT_OUT)
         if not committed(spark, out_batch):
             fresh.write.mode("errorifexists").parquet(f"{out_batch}/attempt={uuid.uuid4().hex}")
-        last = levels.groupBy("id").agg(F.max_by(F.struct("seq", "vc"), "seq").alias("_l")).select(
-            "id", F.col("_l.seq").alias("last_seq"), F.col("_l.vc").alias("last_vc")
+        pt = F.col("pt") if ttl_s is not None else F.lit(None).cast("timestamp")
+        last = levels.groupBy("id").agg(F.max_by(F.struct("seq", "vc", pt.alias("pt")), "seq").alias("_l")).select(
+            "id", F.col("_l.seq").alias("last_seq"), F.col("_l.vc").alias("last_vc"), F.col("_l.pt").alias("last_pt")
         )
         table.apply(last, batch_id)
 

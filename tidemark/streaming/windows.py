@@ -10,7 +10,7 @@ window closed before the batch it arrived in; the table forms in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import event_time
@@ -55,10 +55,13 @@ def sliding_top_levels(readings: DataFrame, size_s: int, slide_s: int, delay_s:
     )
 
 
-def arrival_sessions(readings: DataFrame, gap_s: float, delay_s: int = 0, key: str = "id") -> DataFrame:
-    """Arrival-time sessions per key on a stream, closed by ``gap_s`` of silence."""
+def arrival_sessions(readings: DataFrame, gap: float | Column, delay_s: int = 0, key: str = "id") -> DataFrame:
+    """Arrival-time sessions per key on a stream, closed by ``gap`` seconds of
+    silence; ``gap`` may be a Column of intervals, one per row (a row's own
+    gap).  Spark drops rows whose gap is not positive, so validate gaps first."""
     w = readings.withWatermark("pt", f"{delay_s} seconds")
-    return w.groupBy(key, F.session_window("pt", f"{gap_s} seconds").alias("_s")).agg(
+    g = gap if isinstance(gap, Column) else f"{gap} seconds"
+    return w.groupBy(key, F.session_window("pt", g).alias("_s")).agg(
         F.count(F.lit(1)).alias("row_count")
     ).select(key, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), "row_count")
 
