@@ -57,3 +57,27 @@ def current_registry(registrations: DataFrame) -> DataFrame:
             "registrations",
         )
     )
+
+
+def delivery_delay(readings: DataFrame, late_after_s: int = 60) -> DataFrame:
+    """Per feed and UTC arrival hour: how long readings took from their event
+    time to arrival.  Reset-clock readings are counted apart and left out of
+    the delay figures, which they would swamp."""
+    valid = F.col("ts") >= RESET_CLOCK_BEFORE
+    delay = F.when(valid, F.unix_micros("pt") / F.lit(1_000_000.0) - F.col("ts"))
+    hour = F.window("pt", "1 hour")
+    return readings.groupBy("feed", hour.alias("_w")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(~valid, 1)).alias("reset_clock"),
+        F.avg(delay).alias("avg_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+        F.count(F.when(delay > F.lit(late_after_s), 1)).alias("delayed"),
+    ).select(
+        "feed",
+        F.col("_w.start").alias("hour_start"),
+        "readings",
+        "reset_clock",
+        "avg_delay_s",
+        "max_delay_s",
+        "delayed",
+    )

@@ -481,3 +481,10 @@ def current_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     from tidemark.operators.quality import current_registry as latest
 
     return latest(read_table(spark, base_dir, "registrations"))
+
+
+def feed_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and arrival hour: delivery delay of readings and how many took over a minute."""
+    from tidemark.operators.quality import delivery_delay
+
+    return delivery_delay(_readings(spark, base_dir), 60)
