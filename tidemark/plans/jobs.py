@@ -232,9 +232,13 @@ def approx_distinct_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_level_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each sensor's daily median and 95th-percentile level, rank error at most 1/10,000 of the count."""
+    """Each sensor's daily median and 95th-percentile level.
+
+    The summaries keep a rank error of at most 1/1,000 of a group's count,
+    ten times inside the 1% the report needs, while staying small per group.
+    """
     r = _readings(spark, base_dir)
-    q = approx.quantile_estimates(r, ["id", utc_day("ts").alias("day")], "vc", [0.5, 0.95], 10_000)
+    q = approx.quantile_estimates(r, ["id", utc_day("ts").alias("day")], "vc", [0.5, 0.95], 1_000)
     return q.select("id", "day", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
