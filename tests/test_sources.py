@@ -185,3 +185,26 @@ def test_stream_sessions_with_row_gaps(spark, tmp_path):
     got = sorted((r["session_start"], r["session_end"], r["row_count"]) for r in spark.table("row_gap_sessions").collect())
     naive = base.replace(tzinfo=None)
     assert got[0] == (naive, naive + dt.timedelta(seconds=5), 3)
+
+
+def test_table_operators_run_on_streams(spark, tmp_path):
+    from tidemark.operators import windows, words
+    from tidemark.sources.tables import TEXT_LINES_SCHEMA
+
+    notes = tmp_path / "notes"
+    notes.mkdir()
+    spark.createDataFrame([("n", 1, "a b a"), ("n", 2, " b ")], TEXT_LINES_SCHEMA).write.parquet(str(notes / "p1"))
+    lines = spark.readStream.schema(TEXT_LINES_SCHEMA).parquet(str(notes / "p1"))
+    q = words.word_counts(lines).writeStream.format("memory").queryName("stream_words").outputMode("complete")
+    run_available(q.trigger(availableNow=True).start())
+    assert sorted(map(tuple, spark.table("stream_words").collect())) == [("", 1), ("a", 2), ("b", 2)]
+
+    land = tmp_path / "in"
+    land.mkdir()
+    _land(spark, str(land), _rows([("a", 1, 1), ("a", 2, 1), ("b", 3, 1)]), 1)
+    stream = spark.readStream.schema(READINGS_SCHEMA).parquet(str(land))
+    counts = windows.window_counts(stream, "id", "pt", "10 seconds", "2 seconds")
+    q = counts.writeStream.format("memory").queryName("stream_arrival").outputMode("update")
+    run_available(q.trigger(availableNow=True).start())
+    got = {(r["id"], r["row_count"]) for r in spark.table("stream_arrival").collect()}
+    assert got == {("a", 2), ("b", 1)}
