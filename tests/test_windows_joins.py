@@ -202,3 +202,24 @@ def test_sessions_segmented_match_plain(spark, seed):
         for k in ("shareFactor", "minSplitRows", "buckets"):
             spark.conf.unset(f"tidemark.scan.{k}")
     assert plain == seg
+
+
+def test_sliding_top_levels_with_uneven_slide(spark):
+    import random
+
+    rnd = random.Random(5)
+    items = " ".join(f"s,{t},{rnd.randrange(4)}" for t in sorted(rnd.randrange(60) for _ in range(80)))
+    df = readings(spark, items)
+    out = topn.sliding_top_levels(df, 10, 4, 1000, 2)
+    got = sorted((_sec(r["window_start"]), r["rank"], r["vc"], r["count"]) for r in out.collect())
+    counts = {}
+    for r in df.collect():
+        for start in range(r["ts"] - r["ts"] % 4 - 8, r["ts"] + 1, 4):
+            if start <= r["ts"] < start + 10:
+                counts.setdefault(start, {}).setdefault(r["vc"], 0)
+                counts[start][r["vc"]] += 1
+    expected = []
+    for start, per in counts.items():
+        ranked = sorted(per.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+        expected += [(start, i + 1, vc, c) for i, (vc, c) in enumerate(ranked)]
+    assert got == sorted(expected)

@@ -36,11 +36,14 @@ def sliding_top_levels(
     """
     # every reading advances the watermark; only readings with a level are counted
     m = with_max_ts(readings.select("seq", "ts", "vc")).where(F.col("vc").isNotNull())
-    k = size_s // slide_s
+    k = -(-size_s // slide_s)  # windows holding one timestamp, rounded up
     last_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_s))
     starts = m.select(
-        "vc", "max_ts", F.explode(F.sequence(last_start - F.lit((k - 1) * slide_s), last_start, F.lit(slide_s))).alias("_start")
-    )
+        "ts",
+        "vc",
+        "max_ts",
+        F.explode(F.sequence(last_start - F.lit((k - 1) * slide_s), last_start, F.lit(slide_s))).alias("_start"),
+    ).where(F.col("_start") > F.col("ts") - F.lit(size_s))
     counted = starts.where(F.col("max_ts") < F.col("_start") + F.lit(size_s + delay_s))
     counts = counted.groupBy("_start", "vc").agg(F.count(F.lit(1)).alias("count"))
     ranked = rank_within(counts, ["_start"], [F.col("count").desc(), F.col("vc").asc()], n)
