@@ -105,18 +105,33 @@ def with_segments(
     if not heavy:
         return df.withColumn(HEAVY, F.lit(False)).withColumn(SEG, F.lit(0))
     if len(keys) == 1:
-        is_heavy = F.col(keys[0]).isin([r[0] for r in heavy])
-        marked = df.withColumn(HEAVY, F.coalesce(is_heavy, F.lit(False)))
+        values = [r[0] for r in heavy if r[0] is not None]
+        is_heavy = F.coalesce(F.col(keys[0]).isin(values), F.lit(False))
+        if any(r[0] is None for r in heavy):
+            # rows without a key form one group too, and it can be the hot one
+            is_heavy = is_heavy | F.col(keys[0]).isNull()
+        marked = df.withColumn(HEAVY, is_heavy)
     else:
         heavy_df = df.sparkSession.createDataFrame(heavy, df.select(*keys).schema).withColumn(HEAVY, F.lit(True))
-        marked = df.join(F.broadcast(heavy_df), list(keys), "left").withColumn(
-            HEAVY, F.coalesce(F.col(HEAVY), F.lit(False))
-        )
+        marked = join_on(df, heavy_df, list(keys)).withColumn(HEAVY, F.coalesce(F.col(HEAVY), F.lit(False)))
     splits = order_splits(marked.where(F.col(HEAVY)), order, n_buckets)
     bucketed = bucketize(marked, order, splits, "_bucket")
     return bucketed.withColumn(SEG, F.when(F.col(HEAVY), F.col("_bucket")).otherwise(F.lit(0))).drop("_bucket")
 
 
+def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], broadcast: bool = True) -> DataFrame:
+    """Left join on ``cols`` where a null matches a null, as grouping does."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") for c in cols], *[F.col(c) for c in right.columns if c not in cols]
+    )
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    other = F.broadcast(renamed) if broadcast else renamed
+    return left.join(other, cond, "left").drop(*[f"_r_{c}" for c in cols])
+
+
 def running(keys: Sequence[str], order: str | Sequence[str] = "seq") -> WindowSpec:
     """Rows from the start of the row's segment up to the row itself, in arrival order."""
     orders = [order] if isinstance(order, str) else list(order)
@@ -152,8 +167,7 @@ def segment_prefix(
     part = seg_df.where(F.col(HEAVY)).groupBy(*keys, SEG).agg(*[c.alias(n) for n, c in partials.items()])
     frame = earlier_segments(keys)
     prefix = part.select(*keys, SEG, *[fn(F.col(n), frame).alias(f"prefix_{n}") for n, fn in combine.items()])
-    right = F.broadcast(prefix) if bounded else prefix
-    return seg_df.join(right, [*keys, SEG], "left")
+    return join_on(seg_df, prefix, [*keys, SEG], broadcast=bounded)
 
 
 def global_running_max(

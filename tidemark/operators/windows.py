@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import event_time
-from tidemark.operators.scan import HEAVY, SEG, in_segment, with_segments
+from tidemark.operators.scan import HEAVY, SEG, in_segment, join_on, with_segments
 
 READING_STRUCT = ("seq", "ts", "vc")
 
@@ -109,7 +109,7 @@ def sessionize(df: DataFrame, keys: Sequence[str], start: str, end: str) -> Data
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier_end = ends.select(*keys, SEG, F.max("_seg_end").over(before).alias("_earlier_end"))
-    seeded = seg.join(F.broadcast(earlier_end), [*keys, SEG], "left")
+    seeded = join_on(seg, earlier_end, [*keys, SEG])
 
     w_seg = in_segment(keys, [start, end])
     prev_end = F.greatest(F.max(end).over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.col("_earlier_end"))
@@ -130,7 +130,7 @@ def sessionize(df: DataFrame, keys: Sequence[str], start: str, end: str) -> Data
         F.lag("_last_seg").over(by_key).alias("_carry_seg"),
         F.lag("_last_local").over(by_key).alias("_carry_local"),
     )
-    joined = local.join(F.broadcast(carried), [*keys, SEG], "left")
+    joined = join_on(local, carried, [*keys, SEG])
     continues = F.col("_local") == 0
     return joined.select(
         *df.columns,
