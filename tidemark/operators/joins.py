@@ -60,6 +60,7 @@ def interval_join(
 
 
 def window_start_col(name: str = "_start") -> Column:
+    """The window start of :func:`window_join` (epoch seconds) as a TIMESTAMP named ``window_start``."""
     return event_time(name).alias("window_start")
 
 

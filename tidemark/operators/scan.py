@@ -139,6 +139,7 @@ def running(keys: Sequence[str], order: str | Sequence[str] = "seq") -> WindowSp
 
 
 def in_segment(keys: Sequence[str], order: str | Sequence[str] = "seq") -> WindowSpec:
+    """The rows of the row's segment in arrival order, for ``lag`` and ``row_number``."""
     orders = [order] if isinstance(order, str) else list(order)
     return Window.partitionBy(*keys, SEG).orderBy(*orders)
 
