@@ -119,10 +119,10 @@ def token_entropy(ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return out
 
 
-def _measure(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], model_file: str, text_col: str, others: list[str]) -> Iterator[pa.RecordBatch]:
     codes, is_byte = _codes(model_file)
-    for batch in small_batches(batches, "text"):
-        data, at = text_bytes(batch.column("text"))
+    for batch in small_batches(batches, text_col):
+        data, at = text_bytes(batch.column(text_col))
         starts, ends, rows = find_words(data, at)
         hashes = hash_words(data, starts, ends)
         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -133,17 +133,18 @@ def _measure(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.
         script = np.argmax([_total(LEAD[data] == s, at) for s in range(len(SCRIPTS))] + [np.zeros(len(batch))], axis=0)
         has_letter = _total(LEAD[data] < len(SCRIPTS), at) > 0
         names = np.array([*SCRIPTS, "other"], object)
-        yield pa.record_batch(
+        yield pa.RecordBatch.from_arrays(
             [
-                *(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(np.diff(rows)), pa.array(word_chars), pa.array(_total(SYMBOLS[data], at)),
+                *(batch.column(c) for c in others), pa.array(np.diff(rows)), pa.array(word_chars), pa.array(_total(SYMBOLS[data], at)),
                 pa.array(repeated_lines(data, at, starts)), pa.array(repeated_words(hashes, rows)),
                 pa.array(names[np.where(has_letter, script, len(SCRIPTS))], pa.string()), pa.array(np.diff(edges)), pa.array(_total(is_byte[ids], edges)), pa.array(token_entropy(ids, edges)),
             ],
-            names=[*(c for c in batch.schema.names if c != "text"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "script", "n_tokens", "n_byte_tokens", "entropy"],
+            names=[*others, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "script", "n_tokens", "n_byte_tokens", "entropy"],
         )
 
 
 def with_verdict(found: DataFrame) -> DataFrame:
+    """Measured rows with ``chars_per_token``, ``byte_share``, ``base_failed`` and ``kept``."""
     found = found.withColumns({
         "chars_per_token": F.col("word_chars") / F.greatest("n_tokens", F.lit(1)),
         "byte_share": F.col("n_byte_tokens") / F.greatest("n_tokens", F.lit(1)),
@@ -156,8 +157,14 @@ def with_verdict(found: DataFrame) -> DataFrame:
     return found.withColumn("kept", ~F.col("base_failed") & inside)
 
 
-def fertility(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, counts, the vocabulary's measures and ``kept``.
+MEASURES = {
+    **dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], "long"),
+    **{"script": "string", "n_tokens": "long", "n_byte_tokens": "long", "token_entropy": "double"},
+}
+
+
+def with_fertility(docs: DataFrame, model_file: str, *, text_col: str = "text", keep_text: bool = True) -> DataFrame:
+    """``docs``, with or without its texts, and counts, the vocabulary's measures and ``kept``.
 
     Counts: ``n_words`` (split at ASCII white space), ``word_chars`` (their code
     points), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word
@@ -166,10 +173,10 @@ def fertility(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_
     ``byte_share``, ``token_entropy``.  ``base_failed``: under 20 words or over
     30% repeated words.  ``kept``: not failed, and every measure within the band
     of the script.  ``model_file`` names a sentencepiece model whose pieces end
-    at white space.  A null text has no words.  Repeated rows and rows without an
-    id are judged like any other.  Other columns are ignored.
+    at white space.  A null text has no words.  Rows are judged one by one.
+    Columns of ``docs`` with the new names are replaced.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, n_tokens long, n_byte_tokens long, token_entropy double"
-    found = rows.mapInArrow(lambda b: _measure(b, model_file), f"id {dict(rows.dtypes)['id']}, {counts}")
-    return with_verdict(found).withColumnRenamed("id", id_col)
+    rows = docs.drop(*MEASURES, "chars_per_token", "byte_share", "base_failed", "kept")
+    others = [c for c in rows.columns if keep_text or c != text_col]
+    schema = rows.select(*others, *[F.lit(None).cast(kind).alias(name) for name, kind in MEASURES.items()]).schema
+    return with_verdict(rows.mapInArrow(lambda b: _measure(b, model_file, text_col, others), schema))

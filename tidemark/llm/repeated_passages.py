@@ -115,9 +115,9 @@ def _edges(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        data, at = text_bytes(batch.column("text"))
+def _cut(batches: Iterator[pa.RecordBatch], text_col: str, words: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, text_col):
+        data, at = text_bytes(batch.column(text_col))
         starts, ends, rows = find_words(data, at)
         kept, removed = [], []
         for i, spans in enumerate(batch.column("spans").to_pylist()):
@@ -127,10 +127,9 @@ def _cut(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBat
                 keep[span["start"] : span["start"] + span["length"] + words - 1] = False
             kept.append(b" ".join([data[a:b].tobytes() for a, b in zip(s[keep], e[keep], strict=True)]))
             removed.append(len(s) - int(keep.sum()))
-        yield pa.record_batch(
-            [batch.column("id"), batch.column("version"), pa.array(np.diff(rows), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-            names=["id", "version", "n_words", "n_removed", "kept_text"],
-        )
+        new = {"n_words": pa.array(np.diff(rows), pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}
+        others = [c for c in batch.schema.names if c != "spans"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *new.values()], names=[*others, *new])
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -166,18 +165,18 @@ def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
 
 def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 13) -> DataFrame:
-    """Per row its id, ``version``, ``n_words``, ``n_removed`` and ``kept_text``, the kept words joined by one space.
+    """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the kept words joined by one space.
 
     A word goes if a run of ``words`` words of its text that covers it also
     starts in a document with a smaller id; all runs are judged on the input.
     Words are split at ASCII white space.  A null text has no words.  Repeated
     rows, and rows that share an id, are never each other's source.  A row
-    without an id is neither cut nor a source.  Other columns are ignored.
+    without an id is neither cut nor a source.  Columns of ``docs`` with the new
+    names are replaced.
     """
-    rows = _rows(docs, id_col, text_col)
-    kind = dict(rows.dtypes)["id"]
     spans = repeated_spans(docs, id_col=id_col, text_col=text_col, words=words)
-    spans = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    cut = rows.join(spans, ["id", "version"], "left").select("id", "version", "text", "spans")
-    cut = cut.mapInArrow(lambda b: _cut(b, words), f"id {kind}, version long, n_words long, n_removed long, kept_text string")
-    return cut.withColumnRenamed("id", id_col)
+    spans = spans.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    kept = docs.drop("n_words", "n_removed", "kept_text", "spans")
+    schema = kept.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
+    joined = kept.join(spans, (kept[id_col] == F.col("_id")) & (F.xxhash64(kept[text_col]) == F.col("_version")), "left")
+    return joined.select(*[kept[c] for c in kept.columns], "spans").mapInArrow(lambda b: _cut(b, text_col, words), schema)
