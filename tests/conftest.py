@@ -26,9 +26,7 @@ def data_dir():
 def segmented(spark):
     """Force hot-key segmentation on tiny inputs: every key is heavy, with many buckets."""
     spark.conf.set("tidemark.scan.shareFactor", "1000")
-    spark.conf.set("tidemark.scan.minSplitRows", "0")
     spark.conf.set("tidemark.scan.buckets", "7")
     yield
     spark.conf.unset("tidemark.scan.shareFactor")
-    spark.conf.unset("tidemark.scan.minSplitRows")
     spark.conf.unset("tidemark.scan.buckets")

@@ -194,12 +194,11 @@ def test_sessions_segmented_match_plain(spark, seed):
 
     plain = both()
     spark.conf.set("tidemark.scan.shareFactor", "1000")
-    spark.conf.set("tidemark.scan.minSplitRows", "0")
     spark.conf.set("tidemark.scan.buckets", "11")
     try:
         seg = both()
     finally:
-        for k in ("shareFactor", "minSplitRows", "buckets"):
+        for k in ("shareFactor", "buckets"):
             spark.conf.unset(f"tidemark.scan.{k}")
     assert plain == seg
 

@@ -5,14 +5,12 @@ watermark follows arrival order over all rows.  A plain
 ``Window.partitionBy(key).orderBy(seq)`` puts a hot key, or the whole table,
 into one task.  Here the order is cut into segments instead:
 
-1. Keys holding more than a fair share of rows, and more than
-   ``MIN_SPLIT_ROWS`` rows, are *heavy*.  At most ``share_factor * parallelism``
-   keys can be heavy, so their list is collected and tested as a set.  Below
-   ``MIN_SPLIT_ROWS`` (``tidemark.scan.minSplitRows``) one task handles a key,
-   or a whole global order, faster than the extra passes would.
-   ``tidemark.scan.shareFactor`` in the session conf overrides the factor.
-2. Rows of heavy keys are split into arrival buckets by approximate quantiles of
-   ``seq`` over the heavy rows, so every (key, bucket) holds at most about
+1. Keys holding more than a fair share of rows are *heavy*.  At most
+   ``share_factor * parallelism`` keys can be heavy, so their list is collected
+   and tested as a set.  ``tidemark.scan.shareFactor`` in the session conf
+   overrides the factor.
+2. Rows of heavy keys are split into arrival buckets by counts of ``seq`` ranges
+   over the heavy rows, so every (key, bucket) holds at most about
    ``heavy rows / buckets`` rows (``tidemark.scan.buckets`` overrides the
    default of ``share_factor * parallelism`` buckets).  Light keys keep one
    segment.
@@ -20,8 +18,8 @@ into one task.  Here the order is cut into segments instead:
    each segment the aggregate of all earlier segments (its *prefix*).
 4. Each segment finishes its own running aggregate and combines it with the prefix.
 
-Segment tables have at most ``heavy keys * buckets`` rows, a bound set by the
-cluster size rather than by the data, so they are broadcast.
+Segment tables have at most ``heavy keys * buckets`` rows.  Spark picks their join
+by size.
 """
 
 from __future__ import annotations
@@ -39,27 +37,50 @@ SEG = "_seg"
 HEAVY = "_heavy"
 
 
-MIN_SPLIT_ROWS = 100_000
+FINE = 16  # ranges counted per wanted bucket
 
 
-def order_splits(df: DataFrame, order: str, buckets: int, min_rows: int = 0) -> list[float]:
+def order_splits(df: DataFrame, order: str, buckets: int) -> list[float]:
     """Bucket edges that cut ``order`` into about ``buckets`` equal parts.
 
-    One aggregate computes the row count and the quantiles; only
-    ``buckets - 1`` numbers reach the driver.  Inputs of at most ``min_rows``
-    rows stay one bucket.
+    Rows are counted per range of equal width with a grouped count, which Spark
+    combines before the shuffle.  A range that holds more than a bucket's share
+    is cut again, so values may be spread unevenly.  At most ``FINE * buckets``
+    counts for each such range reach the driver.
     """
-    if buckets <= 1:
+    values = df.select(F.col(order).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    low, high, total = values.agg(F.min("x"), F.max("x"), F.count("x")).first()
+    if buckets <= 1 or not total or low == high or not math.isfinite(high - low):
         return [-math.inf, math.inf]
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(order).cast("double"), probs, 4 * buckets).alias("q"),
-    ).first()
-    if row is None or row["n"] <= min_rows or row["q"] is None:
-        return [-math.inf, math.inf]
-    inner = sorted({q for q in row["q"] if q is not None and math.isfinite(q)})
-    return [-math.inf, *inner, math.inf]
+    share = total / buckets
+    cells: list[tuple[float, int]] = []  # lower edge of a range and its rows
+    wide = [(low, high)]
+    while wide:
+        # Fewer than ``buckets`` ranges can hold more than a bucket's share.
+        x, parts = F.col("x"), buckets * FINE if len(wide) == 1 else 2 * FINE
+        cell = F.lit(None).cast("struct<range:int,part:int>")
+        for i, (a, b) in enumerate(wide):
+            part = F.least(F.floor((x - a) * (parts / (b - a))), F.lit(parts - 1)).cast("int")
+            inside = (x >= a) & ((x < b) if b < high else (x <= b))
+            cell = F.when(inside, F.struct(F.lit(i).alias("range"), part.alias("part"))).otherwise(cell)
+        counts = values.select(cell.alias("cell")).where("cell is not null").groupBy("cell.range", "cell.part").count().collect()
+        again = []
+        for i, part, n in counts:
+            a, b = wide[i]
+            edges = a + part * (b - a) / parts, a + (part + 1) * (b - a) / parts
+            # A range of one value cannot be cut; neither can one as narrow as the number type allows.
+            if n > share and edges[1] - edges[0] > max(1.0, abs(high) * 1e-12):
+                again.append(edges)
+            else:
+                cells.append((edges[0], n))
+        wide = again
+    splits, held = [], 0
+    for edge, n in sorted(cells):
+        if held and held + n > share:
+            splits.append(edge)
+            held = 0
+        held += n
+    return [-math.inf, *sorted(set(splits)), math.inf]
 
 
 def bucketize(df: DataFrame, order: str, splits: list[float], out: str = SEG) -> DataFrame:
@@ -87,10 +108,9 @@ def with_segments(
     spark = df.sparkSession
     par = parallelism(spark)
     share_factor = int(spark.conf.get("tidemark.scan.shareFactor", None) or share_factor)
-    min_rows = int(spark.conf.get("tidemark.scan.minSplitRows", None) or MIN_SPLIT_ROWS)
     n_buckets = buckets or int(spark.conf.get("tidemark.scan.buckets", None) or share_factor * par)
     if not keys:
-        splits = order_splits(df, order, n_buckets, min_rows)
+        splits = order_splits(df, order, n_buckets)
         return bucketize(df, order, splits).withColumn(HEAVY, F.lit(True))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
@@ -98,7 +118,7 @@ def with_segments(
     # total / (share_factor * parallelism) rows, so this list is small.
     heavy = (
         counts.crossJoin(F.broadcast(total))
-        .where((F.col("_n") * F.lit(share_factor * par) > F.col("_total")) & (F.col("_n") > F.lit(min_rows)))
+        .where(F.col("_n") * F.lit(share_factor * par) > F.col("_total"))
         .select(*keys)
         .collect()
     )
@@ -119,7 +139,7 @@ def with_segments(
     return bucketed.withColumn(SEG, F.when(F.col(HEAVY), F.col("_bucket")).otherwise(F.lit(0))).drop("_bucket")
 
 
-def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], broadcast: bool = True) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Left join on ``cols`` where a null matches a null, as grouping does."""
     renamed = right.select(
         *[F.col(c).alias(f"_r_{c}") for c in cols], *[F.col(c) for c in right.columns if c not in cols]
@@ -128,8 +148,7 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], broadcast: b
     for c in cols:
         eq = left[c].eqNullSafe(renamed[f"_r_{c}"])
         cond = eq if cond is None else cond & eq
-    other = F.broadcast(renamed) if broadcast else renamed
-    return left.join(other, cond, "left").drop(*[f"_r_{c}" for c in cols])
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in cols])
 
 
 def running(keys: Sequence[str], order: str | Sequence[str] = "seq") -> WindowSpec:
@@ -154,21 +173,18 @@ def segment_prefix(
     keys: Sequence[str],
     partials: dict[str, Column],
     combine: dict[str, Callable[[Column, WindowSpec], Column]],
-    *,
-    bounded: bool = True,
 ) -> DataFrame:
     """Attach, to every row, aggregates over all earlier segments of its key.
 
     ``partials`` are aggregates computed per (key, segment) over heavy rows;
     ``combine[name](col, frame)`` folds a partial over the earlier segments.
     Prefix columns are named ``prefix_<name>`` and are null for a key's first
-    segment and for light keys.  With ``bounded`` the segment table is
-    broadcast; pass ``bounded=False`` when partials grow with the data.
+    segment and for light keys.
     """
     part = seg_df.where(F.col(HEAVY)).groupBy(*keys, SEG).agg(*[c.alias(n) for n, c in partials.items()])
     frame = earlier_segments(keys)
     prefix = part.select(*keys, SEG, *[fn(F.col(n), frame).alias(f"prefix_{n}") for n, fn in combine.items()])
-    return join_on(seg_df, prefix, [*keys, SEG], broadcast=bounded)
+    return join_on(seg_df, prefix, [*keys, SEG])
 
 
 def global_running_max(
