@@ -11,11 +11,15 @@ estimated number of candidates.
 Groups, not pairs, are returned, so pairs inside a group that is already known
 are never formed:
 
-1. Every index entry of a shingle is linked with one hub, the smallest document
-   that has it; the links that hold give first groups.  This takes a number of
-   comparisons linear in the index even for thousands of near copies.
-2. Only documents of different groups are then paired through their shingles,
-   counted, and compared.  No pair that could join two groups is left out.
+1. Every index entry of a shingle is linked with one hub, the document there with
+   the smallest share of rare shingles, which is the one closest to what its near
+   copies have in common.  The links that hold give first groups.  This takes a
+   number of comparisons linear in the index even for thousands of near copies.
+2. Documents outside the main group of a shingle are linked with a few members of
+   it, chosen by hash, which joins most of what is left.
+3. Only documents of groups that are still different are then paired through their
+   first shingles, which every similar pair has in common, and those with enough
+   common prefix shingles are compared.  No pair that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ from tidemark.llm.words import find_words, hash_windows, hash_words, mix, small_
 KNOWN_COUNTS = 200_000  # the most frequent shingles whose counts every task gets (3 MB)
 COUNT_BLOCK = 4_000_000  # shingles counted together before they are sent on
 SPLIT_ROWS = 50_000  # index entries of one shingle that one task handles
+TRIES = 4  # members of a main group that others are compared with before all are
 LEVELS = np.array([1, 2, 4, 8, 16, 32, 64])
 COMPARE_COST = 100  # comparing two texts, in index rows
 RARE_PARTNERS = 0.02  # expected partners of a shingle without a known count
@@ -84,8 +89,8 @@ def _repeated(batches, words):
         yield counted(held)
 
 
-def prefix(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The document's first shingles in the global order, their known counts, and how many of them a partner must share."""
+def prefix(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """The document's first shingles in the global order, their known counts, how many of them a partner must share, and the rare shingles per thousand."""
     n = len(shingles)
     overlap = -(-percent * n // 100)
     if len(known):
@@ -99,7 +104,7 @@ def prefix(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, percent:
     lengths = n - overlap + levels
     partners = np.cumsum(np.maximum(count - 1, RARE_PARTNERS))[lengths - 1]
     best = int(np.argmin(lengths + partners + COMPARE_COST * partners / levels))
-    return shingles[: lengths[best]], count[: lengths[best]], int(levels[best])
+    return shingles[: lengths[best]], count[: lengths[best]], int(levels[best]), int(1000 * (count == 0).mean())
 
 
 def _index(batches, words, percent, known, counts):
@@ -112,16 +117,17 @@ def _index(batches, words, percent, known, counts):
                 if ids[i] < ids[first]:
                     seen[set_key(s)] = i
         for i in seen.values():
-            first, count, need = prefix(sets[i], known, counts, percent)
+            first, count, need, rare = prefix(sets[i], known, counts, percent)
             parts = count // SPLIT_ROWS + 1
             part = np.where(parts > 1, crc32(str(ids[i]).encode()) % parts + 1, 0)
-            rows.append((i, first, part, need, len(sets[i])))
+            core = np.arange(len(first)) <= len(first) - need  # a similar pair has a first common shingle here
+            rows.append((i, first, part, need, len(sets[i]), rare, core))
         if rows:
             length = [len(r[1]) for r in rows]
             many = lambda k: pa.array(np.repeat([r[k] for r in rows], length), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([r[1] for r in rows]).view(np.int64)), pa.array(np.concatenate([r[2] for r in rows]), pa.int32()), batch.column("id").take(pa.array(np.repeat([r[0] for r in rows], length))), many(3), many(4)],
-                names=["shingle", "part", "id", "need", "size"],
+                [pa.array(np.concatenate([r[1] for r in rows]).view(np.int64)), pa.array(np.concatenate([r[2] for r in rows]), pa.int32()), batch.column("id").take(pa.array(np.repeat([r[0] for r in rows], length))), many(3), many(4), many(5), pa.array(np.concatenate([r[6] for r in rows]))],
+                names=["shingle", "part", "id", "need", "size", "rare", "core"],
             )
 
 
@@ -170,24 +176,34 @@ def similarity_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     order = np.argsort(known)
     known, counts = known[order], top["n"].to_numpy(np.int64)[order]
 
-    index = rows.mapInArrow(lambda b: _index(b, words, percent, known, counts), f"shingle long, part int, id {kind}, need int, size int")
+    index = rows.mapInArrow(lambda b: _index(b, words, percent, known, counts), f"shingle long, part int, id {kind}, need int, size int, rare int, core boolean")
     entry = Window.partitionBy("shingle", "part")
-    index = index.withColumns({"hub": F.min("id").over(entry), "n": F.count(F.lit(1)).over(entry)})
+    index = index.withColumns({"hub": F.min(F.struct("rare", "id")).over(entry)["id"], "n": F.count(F.lit(1)).over(entry)})
     index = written(index.where("n > 1 or part > 0").drop("n"), "shared-shingles")
     texts = written(rows.join(index.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
-    to_hub = index.where("hub < id").groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("need"))
+    to_hub = index.where("hub <> id").groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("need"))
     hubs = index.where("part > 0").select("shingle", "hub").distinct()
-    hubs = hubs.join(hubs.groupBy("shingle").agg(F.min("hub").alias("top")), "shingle").where("top < hub")
+    hubs = hubs.join(hubs.groupBy("shingle").agg(F.min("hub").alias("top")), "shingle").where("top <> hub")
     stars = to_hub.where("n >= need").select("a", "b").union(hubs.select(F.col("top").alias("a"), F.col("hub").alias("b"))).distinct()
     near = written(similar_pairs(stars, texts, words, percent), "hub-links")
-    groups = connected_components(near)
 
-    index = index.join(groups, F.col("id") == F.col("node"), "left").select("shingle", "id", "need", "size", F.coalesce("component", "id").alias("group"))
-    index = written(index, "grouped-shingles")
-    mixed = index.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.max_by("group", "n").alias("main"), F.count(F.lit(1)).alias("groups"))
-    index = index.join(mixed.where("groups > 1"), "shingle")
-    x, y = index.where("group <> main").alias("x"), index.alias("y")
+    def mixed_shingles(links: DataFrame) -> DataFrame:
+        """Index rows of shingles with several groups: the row's group, the main one and some of its members."""
+        groups = connected_components(links)
+        rows = index.join(groups, F.col("id") == F.col("node"), "left").select("shingle", "id", "need", "size", "core", F.coalesce("component", "id").alias("group"))
+        some = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"].alias(f"member{i}") for i in range(TRIES)]
+        per_group = rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), *some)
+        main = per_group.groupBy("shingle").agg(F.max(F.struct("n", "group", *[f"member{i}" for i in range(TRIES)])).alias("main"), F.count(F.lit(1)).alias("groups"))
+        main = main.where("groups > 1").select("shingle", F.col("main.group").alias("main"), F.array(*[f"main.member{i}" for i in range(TRIES)]).alias("members"))
+        return written(rows.join(main, "shingle"), "mixed-shingles")
+
+    mixed = mixed_shingles(near)
+    tries = mixed.where("group <> main").select("id", "need", F.explode(F.array_distinct("members")).alias("member"))
+    tries = tries.groupBy(F.col("id").alias("a"), F.col("member").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need"))
+    near = near.union(written(similar_pairs(tries.where("n >= need"), texts, words, percent), "member-links"))
+    core = mixed_shingles(near).where("core")
+    x, y = core.where("group <> main").alias("x"), core.alias("y")
     across = x.join(
         y,
         F.expr(
@@ -195,8 +211,11 @@ def similarity_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
             f" and 100L * x.size >= {percent} * y.size and 100L * y.size >= {percent} * x.size"
         ),
     )
-    pairs = across.select(F.expr("least(x.id, y.id) a"), F.expr("greatest(x.id, y.id) b"), F.expr("least(x.need, y.need) need"))
-    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need")).where("n >= need")
+    pairs = across.select(F.expr("least(x.id, y.id) a"), F.expr("greatest(x.id, y.id) b")).distinct()
+    prefixes = index.groupBy("id").agg(F.collect_set("shingle").alias("shingles"), F.first("need").alias("need"))
+    for side in ("a", "b"):
+        pairs = pairs.join(prefixes.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"), F.col("need").alias(f"need_{side}")), side)
+    pairs = pairs.where(F.size(F.array_intersect("of_a", "of_b")) >= F.least("need_a", "need_b"))
     far = similar_pairs(pairs, texts, words, percent)
 
     first = sets.where("n_shingles > 0").join(classes, same).select("id", "first").where("id is not null").distinct()
