@@ -8,7 +8,7 @@ span with its place in the document and in the source.  Words under a span go.
 
 Only a small part of all edges is ever shuffled:
 
-* Each edge has an anchor, the run of four words in it with the lowest hash.
+* Each edge has an anchor, the run of six words in it with the lowest hash.
   Equal edges have equal anchors, and neighbouring edges mostly share theirs, so
   a few anchors stand for a whole document.  Only edges whose anchor occurs in
   two documents are looked at further.
@@ -27,10 +27,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import written
+from tidemark.llm.shared import plain_texts, with_small_texts, written
 from tidemark.llm.words import find_words, hash_windows, hash_words, small_batches, text_bytes
 
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 6
 BLOCK_BYTES = 16 << 20  # text that one task compares at a time
 SPREAD = 1000  # partitions over which decided rows of one anchor are spread
 
@@ -82,14 +82,27 @@ def _anchors(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
         row, anchor, part = np.concatenate([row[first], row[more]]), np.concatenate([anchor[first], anchor[more]]), np.concatenate([np.zeros(first.sum(), np.int64), row[more] % SPREAD + 1])
         take = pa.array(row)
         yield pa.record_batch(
-            [batch.column("id").take(take), batch.column("version").take(take), pa.array(anchor.view(np.int64)), pa.array(part, pa.int32())],
-            names=["id", "version", "anchor", "part"],
+            [batch.column("id").take(take), pa.array(anchor.view(np.int64)), pa.array(part, pa.int32())],
+            names=["id", "anchor", "part"],
         )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again in batches of about ``BLOCK_BYTES`` text bytes."""
+    held, size = [], 0
+    for batch in small_batches(batches, "text", BLOCK_BYTES):
+        held.append(batch)
+        size += batch.column("text").nbytes
+        if size >= BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _edges(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Edges with a repeated anchor: those that a smaller document of the block has, with their source, and for the others their hash."""
-    for batch in small_batches(batches, "text", BLOCK_BYTES):
+    for batch in _blocks(plain_texts(batches, "text")):
         row, start, edge, anchor = edges(batch.column("text"), words)
         lists = batch.column("anchors")
         shared = np.unique(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
@@ -108,15 +121,15 @@ def _edges(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         take, from_row = pa.array(row), pa.array(row[source], mask=~later)
         yield pa.record_batch(
             [
-                batch.column("id").take(take), batch.column("version").take(take), pa.array(start), pa.array(edge.view(np.int64), mask=later),
-                batch.column("id").take(from_row), pa.array(start[source], mask=~later),
+                batch.column("id").take(take), batch.column("version").take(take), pa.array(start, pa.int32()), pa.array(edge.view(np.int64), mask=later),
+                batch.column("id").take(from_row), pa.array(start[source].astype(np.int32), mask=~later),
             ],
             names=["id", "version", "start", "edge", "source_id", "source_start"],
         )
 
 
 def _cut(batches: Iterator[pa.RecordBatch], text_col: str, words: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, text_col):
+    for batch in small_batches(plain_texts(batches, text_col), text_col):
         data, at = text_bytes(batch.column(text_col))
         starts, ends, rows = find_words(data, at)
         kept, removed = [], []
@@ -133,7 +146,7 @@ def _cut(batches: Iterator[pa.RecordBatch], text_col: str, words: int) -> Iterat
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
 
 
 def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 13) -> DataFrame:
@@ -145,12 +158,12 @@ def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     rows = _rows(docs, id_col, text_col).where("id is not null")
     kind = dict(rows.dtypes)["id"]
-    anchors = rows.mapInArrow(lambda b: _anchors(b, words), f"id {kind}, version long, anchor long, part int")
+    anchors = rows.mapInArrow(lambda b: _anchors(b, words), f"id {kind}, anchor long, part int")
     same = Window.partitionBy("anchor", "part")
     anchors = anchors.withColumn("n", F.count(F.lit(1)).over(same)).where("n > 1 or part > 0")
-    anchors = anchors.groupBy("id", "version").agg(F.collect_set("anchor").alias("anchors"))
-    found = rows.join(anchors, ["id", "version"]).select("id", "version", "text", "anchors")
-    found = written(found.mapInArrow(lambda b: _edges(b, words), f"id {kind}, version long, start long, edge long, source_id {kind}, source_start long"), "edges")
+    anchors = anchors.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    found = with_small_texts(rows, "text").join(anchors, "id").select("id", "version", "text", "anchors")
+    found = written(found.mapInArrow(lambda b: _edges(b, words), f"id {kind}, version int, start int, edge long, source_id {kind}, source_start int"), "edges")
 
     asked = found.where("edge is not null").withColumn("first", F.min(F.struct("id", "start")).over(Window.partitionBy("edge")))
     asked = asked.where("first.id < id").select("id", "version", "start", F.col("first.id").alias("source_id"), F.col("first.start").alias("source_start"))
@@ -178,5 +191,6 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     spans = spans.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     kept = docs.drop("n_words", "n_removed", "kept_text", "spans")
     schema = kept.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
-    joined = kept.join(spans, (kept[id_col] == F.col("_id")) & (F.xxhash64(kept[text_col]) == F.col("_version")), "left")
-    return joined.select(*[kept[c] for c in kept.columns], "spans").mapInArrow(lambda b: _cut(b, text_col, words), schema)
+    small = with_small_texts(kept.withColumn("_text_version", F.hash(text_col)), text_col)
+    joined = small.join(spans, (small[id_col] == F.col("_id")) & (F.col("_text_version") == F.col("_version")), "left")
+    return joined.select(*[small[c] for c in kept.columns], "spans").mapInArrow(lambda b: _cut(b, text_col, words), schema)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,32 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_small_texts(df: DataFrame, text_col: str) -> DataFrame:
+    """``df`` with ``text_col`` as zstd-compressed bytes, half the size that a shuffle makes of plain text.
+
+    The column also stores the length in front; ``plain_texts`` undoes it.
+    """
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            raw = [None if t is None else t.encode() for t in batch.column(text_col).to_pylist()]
+            small = [None if t is None else len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) for t in raw]
+            yield batch.set_column(batch.schema.get_field_index(text_col), text_col, pa.array(small, pa.binary()))
+
+    return df.mapInArrow(squeeze, df.withColumn(text_col, F.lit(None).cast("binary")).schema)
+
+
+def plain_texts(batches: Iterator[pa.RecordBatch], text_col: str, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches of ``with_small_texts`` with their texts back, in batches of at most ``rows``."""
+    codec = pa.Codec("zstd")
+    for whole in batches:
+        for at in range(0, whole.num_rows, rows):
+            batch = whole.slice(at, rows)
+            texts = [None if t is None else codec.decompress(t[8:], int.from_bytes(t[:8], "little"), asbytes=True) for t in batch.column(text_col).to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index(text_col), text_col, pa.array(texts, pa.binary()).cast(pa.string()))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``(a, b)`` links; the smallest node names a component.
 
