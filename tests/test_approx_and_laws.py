@@ -1,5 +1,6 @@
 """Jobs without exact reference SQL: error bounds, placement laws and brute-force checks."""
 
+import codecs
 import os
 from collections import Counter
 
@@ -14,6 +15,9 @@ def base(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+codecs.register_error("one_each", lambda e: ("\ufffd", e.start + 1))  # one mark for each bad byte
+
+
 def _readings(base):
     import pyarrow.parquet as pq
 
@@ -93,7 +97,7 @@ def test_topic_reading_ingest_matches_python_parse(spark, data_dir, folder):
     t = t[t.topic == "sensor-levels"]
     expected = set()
     for rec in t.itertuples():
-        text = bytes(rec.value).decode("utf-8", "replace")
+        text = bytes(rec.value).decode("utf-8", "one_each")
         text = text[1:] if text.startswith("\ufeff") else text
         fields = text.split(",")
         while fields and fields[-1] == "":
@@ -111,7 +115,7 @@ def test_topic_reading_ingest_matches_python_parse(spark, data_dir, folder):
     got = {(r["partition"], r["offset"], r["id"], r["ts"], r["vc"]) for r in rows}
     assert got == expected and len(rows) == len(got)
     decoded = {(r["partition"], r["offset"]): r["value"] for r in stream_jobs.topic_ingest(spark, base).collect()}
-    assert decoded == {(r.partition, r.offset): bytes(r.value).decode("utf-8", "replace") for r in t.itertuples()}
+    assert decoded == {(r.partition, r.offset): bytes(r.value).decode("utf-8", "one_each") for r in t.itertuples()}
 
 
 def test_partition_laws(spark, data_dir):

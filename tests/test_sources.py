@@ -3,7 +3,7 @@
 import os
 
 from tidemark.sources.tables import READINGS_SCHEMA
-from tidemark.sources.text_files import numbered, read_text_lines
+from tidemark.sources.text_files import read_text_lines
 from tidemark.streaming import windows as swin
 from tidemark.streaming.runner import run_available
 
@@ -28,10 +28,6 @@ def test_read_text_lines_keeps_lines_exactly(spark, tmp_path):
     ]
 
 
-def test_numbered(spark):
-    assert [r["value"] for r in numbered(spark, 10).collect()] == [f"number:{i}" for i in range(10)]
-
-
 def _land(spark, folder, rows, order):
     import uuid
 

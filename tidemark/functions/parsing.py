@@ -22,7 +22,7 @@ REASONS = ("too_few_fields", "empty_id", "bad_ts", "bad_vc")
 def reading_fields(line: ColumnOrName) -> Column:
     """The comma-separated fields of a line, after the rules above."""
     body = F.regexp_replace(_col(line), "^\\x{FEFF}", "")
-    return F.split(F.regexp_replace(body, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(body, ",+\\z", ""), ",", -1)
 
 
 def _integer(field: Column, type_name: str) -> Column:

@@ -16,7 +16,7 @@ def split_drop_trailing(s: ColumnOrName, sep: str = " ") -> Column:
     """
     c = _col(s)
     esc = "\\" + sep if sep in ".[]{}()*+?^$|\\" else sep
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{esc})+\\z", "")
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

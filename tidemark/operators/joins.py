@@ -97,7 +97,7 @@ def any_match_within(
     lists = (
         right.select(key, u.alias("_u"), F.explode(F.sequence(first, last)).alias("_b"))
         .groupBy(key, "_b")
-        .agg(F.collect_list("_u").alias("_times"))
+        .agg(F.collect_set("_u").alias("_times"))
     )
     t = F.col(left_ts)
     lb = left.withColumn("_b", F.floor(t / F.lit(bucket_s)))

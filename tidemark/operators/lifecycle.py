@@ -7,15 +7,13 @@ Arrow batches, so the per-row cost stays vectorised.
 
 from __future__ import annotations
 
-import logging
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-log = logging.getLogger("tidemark.lifecycle")
-
 
 class TaskPredicate:
     """Override ``setup``, ``keep`` and ``teardown``.  ``report`` receives
@@ -37,7 +35,7 @@ class TaskPredicate:
         if self.report is not None:
             self.report(event, task_index)
         else:
-            log.info("%s task %d", event, task_index)
+            print(f"{event} task {task_index}", file=sys.stderr)
 
 
 class ColumnEquals(TaskPredicate):

@@ -65,7 +65,5 @@ def keep_first_copy(df: DataFrame, copy_key: Sequence[str], order: str = "seq")
     hot sensor spreads over many groups.
     """
     rest = [c for c in df.columns if c not in copy_key and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
-    return df.groupBy(*copy_key).agg(first).select(
-        *[F.col(f"_first.{c}").alias(c) if c in rest or c == order else F.col(c) for c in df.columns]
-    )
+    first = [F.min_by(c, order).alias(c) for c in rest]
+    return df.groupBy(*copy_key).agg(F.min(order).alias(order), *first).select(*df.columns)

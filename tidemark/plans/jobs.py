@@ -39,17 +39,6 @@ def bounded_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     return lateness.watermarked_window_counts(_readings(spark, base_dir), 10, 2)
 
 
-def late_window_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Window emissions with revisions (2 s delay, 3 s lateness), and a table of late readings.
-
-    Both are written below the shared folder; the emissions are returned.
-    """
-    emissions, late = lateness.late_window_report(_readings(spark, base_dir), 10, 2, 3)
-    run = new_run_dir(spark, "late_window_report")
-    _write_and_read(late, f"{run}/late")
-    return _write_and_read(emissions, f"{run}/emissions")
-
-
 def lateness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading's lag behind the newest event time and its lateness class."""
     return lateness.lateness_audit(_readings(spark, base_dir), 10, 2, 3)
@@ -195,17 +184,6 @@ def interval_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return joins.interval_join(lv, rn, "id", "reading_ts", "rain_ts", -2, 1).select(*_pair_columns(False))
 
 
-def history_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every inspection paired with every registration of the same sensor number."""
-    reg = read_table(spark, base_dir, "registrations")
-    ins = read_table(spark, base_dir, "inspections").select(
-        "inspection_id", "sensor_no", "inspector", "outcome", "inspected_at"
-    )
-    return joins.history_join(reg, ins, "sensor_no").select(
-        "sensor_no", "sensor_id", "site", "registered_at", "inspection_id", "inspector", "outcome", "inspected_at"
-    )
-
-
 def rain_response_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and hour, how many readings had rain reported from 2 s before to 1 s after."""
     lv = _readings(spark, base_dir).select("seq", "id", "ts", "vc")
@@ -339,11 +317,6 @@ def running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     return running.running_avg(_readings(spark, base_dir))
 
 
-def jump_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings whose level differs from the sensor's previous level by more than 10."""
-    return running.jump_alerts(_readings(spark, base_dir), 10).select("seq", "id", "vc", "prev_vc")
-
-
 def jump_alert_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jump alerts where the remembered level expires after 10 s of arrival time."""
     return running.jump_alerts(_readings(spark, base_dir), 10, ttl_s=10.0).select("seq", "id", "vc", "prev_vc")

@@ -2,7 +2,9 @@
 
 Each job starts its stream with an ``availableNow`` trigger, waits until the
 available input is processed, and returns the table it wrote.  Outputs and
-checkpoints go to a fresh folder below ``spark.checkpoint.dir``.
+checkpoints go to ``run_dir``; a job started again with the same folder goes on
+where it stopped.  Without one they go to a fresh folder below
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -12,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import ingest, state_jobs
+from tidemark.streaming import ingest, running_state, state_jobs, windows
+from tidemark.streaming.keyed_table import read_committed
 from tidemark.streaming.runner import run_available
 
 TOPIC = "sensor-levels"
 
 
-def landed_reading_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def landed_reading_ingest(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Landed reading lines parsed into readings; bad lines go to the reject side."""
-    run = new_run_dir(spark, "landed_reading_ingest")
+    run = run_dir or new_run_dir(spark, "landed_reading_ingest")
     lines = stream_table(spark, base_dir, "reading_lines")
     run_available(ingest.ingest_landed_lines(lines, f"{run}/out", f"{run}/checkpoint"))
     return ingest.accepted(spark, f"{run}/out", ["file", "line_no", "landed_at", "id", "ts", "vc"])
@@ -35,54 +38,51 @@ def topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sensor-levels topic landed as decoded text records."""
     run = new_run_dir(spark, "topic_ingest")
     records = stream_table(spark, base_dir, "topic_records")
-    run_available(ingest.ingest_topic(records, TOPIC, f"{run}/out", f"{run}/checkpoint", dedupe=True))
+    run_available(ingest.ingest_topic(records, TOPIC, f"{run}/out", f"{run}/checkpoint"))
     return ingest.accepted(spark, f"{run}/out", ["partition", "offset", "timestamp", "key", "value"])
 
 
-def topic_reading_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_reading_ingest(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """The sensor-levels topic parsed into readings; bad payloads go to the reject side."""
-    run = new_run_dir(spark, "topic_reading_ingest")
+    run = run_dir or new_run_dir(spark, "topic_reading_ingest")
     records = stream_table(spark, base_dir, "topic_records")
-    run_available(ingest.ingest_topic_readings(records, TOPIC, f"{run}/out", f"{run}/checkpoint", dedupe=True))
+    run_available(ingest.ingest_topic_readings(records, TOPIC, f"{run}/out", f"{run}/checkpoint"))
     return ingest.accepted(spark, f"{run}/out", ["partition", "offset", "timestamp", "id", "ts", "vc"])
 
 
 def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line of the note files, once, exactly as stored."""
-    run = new_run_dir(spark, "text_scan")
-    lines = stream_table(spark, base_dir, "text_lines").withColumn("kind", F.lit(ingest.ACCEPTED))
-    run_available(ingest.start_sink(lines, f"{run}/out", f"{run}/checkpoint"))
-    return ingest.accepted(spark, f"{run}/out", ["file", "line_no", "value"])
+    return read_table(spark, base_dir, "text_lines").select("file", "line_no", "value")
 
 
-def sensor_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def sensor_state_upsert(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """A current-state table per sensor, merged with every micro-batch of readings."""
-    run = new_run_dir(spark, "sensor_state_upsert")
+    run = run_dir or new_run_dir(spark, "sensor_state_upsert")
     readings = stream_table(spark, base_dir, "readings")
     run_available(state_jobs.upsert_sensor_state(readings, f"{run}/state", f"{run}/checkpoint"))
     return state_jobs.sensor_state(spark, f"{run}/state")
 
 
-def streaming_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_word_count(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running word counts over a stream of note lines, kept across micro-batches."""
-    run = new_run_dir(spark, "streaming_word_count")
+    run = run_dir or new_run_dir(spark, "streaming_word_count")
     lines = stream_table(spark, base_dir, "text_lines")
     run_available(state_jobs.count_words_stream(lines, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select(*state_jobs.WORD_OUT)
+    return read_committed(spark, f"{run}/out/batch=*").select(*state_jobs.WORD_OUT)
 
 
-def jump_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+def jump_alert(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Jump alerts from a stream of readings, with each sensor's last level kept across micro-batches."""
-    run = new_run_dir(spark, "jump_alert")
+    run = run_dir or new_run_dir(spark, "jump_alert")
     readings = stream_table(spark, base_dir, "readings")
     run_available(state_jobs.jump_alerts_stream(readings, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select(*state_jobs.ALERT_OUT)
+    return read_committed(spark, f"{run}/out/batch=*").select(*state_jobs.ALERT_OUT)
 
 
-def history_join(spark: SparkSession, base_dir: str) -> DataFrame:
+def history_join(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Inspections paired with registrations of the same sensor as a stream-stream join:
     each pair is emitted once, when the later of its two rows arrives."""
-    run = new_run_dir(spark, "history_join")
+    run = run_dir or new_run_dir(spark, "history_join")
     reg = stream_table(spark, base_dir, "registrations").where(F.col("sensor_no").isNotNull())
     ins = stream_table(spark, base_dir, "inspections").where(F.col("sensor_no").isNotNull()).select(
         "inspection_id", "sensor_no", "inspector", "outcome", "inspected_at"
@@ -106,14 +106,40 @@ def history_join(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def late_window_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def late_window_report(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Revisioned 10 s window counts (2 s delay, 3 s lateness) from a stream of
     readings, with late readings written to their own table; windows still
     open when the input ends are closed by a final flush."""
     from tidemark.streaming import late_report
 
-    run = new_run_dir(spark, "late_window_report")
+    run = run_dir or new_run_dir(spark, "late_window_report")
     readings = stream_table(spark, base_dir, "readings")
     run_available(late_report.start(readings, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
     late_report.flush(spark, f"{run}/out", f"{run}/state")
     return late_report.emissions(spark, f"{run}/out")
+
+
+def _appended(rows: DataFrame, run: str) -> DataFrame:
+    """The rows of a stream after its available input, each written once."""
+    query = rows.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/out")
+    run_available(query)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{run}/out")
+
+
+def watermarked_window_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per sensor, 10 s event-time window counts from a stream, each written once its window has closed."""
+    readings = stream_table(spark, base_dir, "readings")
+    return _appended(windows.event_window_counts(readings, 10, 0), run_dir or new_run_dir(spark, "watermarked_window_stream"))
+
+
+def running_levels_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Running sum, maximum and mean level per sensor from a stream, remembered across micro-batches."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        levels = running_state.running_levels(stream_table(spark, base_dir, "readings"))
+        rows = levels.select("seq", "id", "sum_vc", "max_vc", "avg_vc")
+        return _appended(rows, run_dir or new_run_dir(spark, "running_levels_stream"))
+    finally:
+        spark.conf.set(provider, before)

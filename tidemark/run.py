@@ -23,7 +23,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
-                if params == ["spark", "base_dir"]:
+                if params[:2] == ["spark", "base_dir"] and params[2:] in ([], ["run_dir"]):
                     found[name] = fn
     return found
 
@@ -35,9 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--run-dir", help="folder of a stream job's output and checkpoint; give it again to go on after a stop")
     args = parser.parse_args(argv)
+    takes_folder = "run_dir" in inspect.signature(all_jobs[args.job]).parameters
+    if args.run_dir and not takes_folder:
+        parser.error(f"{args.job} is no stream job")
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
-    result = all_jobs[args.job](spark, args.base_dir)
+    result = all_jobs[args.job](spark, args.base_dir, **({"run_dir": args.run_dir} if args.run_dir else {}))
     result.write.mode("errorifexists").parquet(args.out_dir)
     if args.show:
         spark.read.parquet(args.out_dir).show(args.show, truncate=False)

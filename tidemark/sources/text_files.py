@@ -53,16 +53,3 @@ def landed_text_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """New text files of a landing folder as a stream of lines, with the file path."""
     return spark.readStream.text(folder).select(F.col("_metadata.file_path").alias("file"), "value")
-
-
-def numbered(spark: SparkSession, count: int, prefix: str = "number:") -> DataFrame:
-    """Rows ``prefix + i`` for ``i`` in ``0 .. count - 1``."""
-    return spark.range(count).select(F.concat(F.lit(prefix), F.col("id").cast("string")).alias("value"))
-
-
-def numbered_stream(spark: SparkSession, count: int, rows_per_second: int = 1, prefix: str = "number:") -> DataFrame:
-    """The same rows from the rate source, ``rows_per_second`` at a time; the caller stops the query."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
-    return rate.where(F.col("value") < count).select(
-        F.concat(F.lit(prefix), F.col("value").cast("string")).alias("value")
-    )

@@ -41,6 +41,12 @@ def committed(spark: SparkSession, batch_dir: str) -> bool:
     return len(_glob(spark, f"{batch_dir}/attempt=*/_SUCCESS")) > 0
 
 
+def read_committed(spark: SparkSession, batches: str) -> DataFrame:
+    """Rows of all attempts that committed below the batch folders that match ``batches``."""
+    done = _glob(spark, f"{batches}/attempt=*/_SUCCESS")
+    return spark.read.parquet(*[path.rpartition("/")[0] for path in done])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.time import event_time, window_start_s
 from tidemark.operators.lateness import LATE, ON_TIME, REFIRE, lateness_class
 from tidemark.operators.scan import global_running_max
-from tidemark.streaming.keyed_table import KeyedTable, committed
+from tidemark.streaming.keyed_table import KeyedTable, committed, read_committed
 
 WINDOW_STATE = ["id", "start", "n0", "nref", "closed", "finished"]
 EMISSION = ["id", "window_start", "window_end", "revision", "row_count"]
@@ -43,9 +43,9 @@ def _tables(spark: SparkSession, state_dir: str) -> tuple[KeyedTable, KeyedTable
     return clock, wins
 
 
-def _write_once(df: DataFrame, folder: str) -> None:
+def _write_once(df: DataFrame, folder: str, *parts: str) -> None:
     if not committed(df.sparkSession, folder):
-        df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        df.write.mode("errorifexists").partitionBy(*parts).parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def _emissions(rows: DataFrame, size_s: int) -> DataFrame:
@@ -73,7 +73,10 @@ def process_batch(
     tagged = scanned.withColumn("max_ts", m).withColumn(
         "_class", lateness_class(F.col("max_ts"), F.col("ts"), size_s, delay_s, lateness_s)
     )
-    tagged = tagged.withColumn("start", window_start_s("ts", size_s)).persist()
+    tagged = tagged.withColumn("start", window_start_s("ts", size_s))
+    # Written once, split by class: the steps below read only the part they need.
+    _write_once(tagged, f"{state_dir}/tagged/batch={batch_id}", "_class")
+    tagged = read_committed(spark, f"{state_dir}/tagged/batch={batch_id}")
     try:
         _write_once(tagged.where(F.col("_class") == LATE).select(*batch.columns), f"{out_dir}/late/batch={batch_id}")
         m_end = tagged.agg(F.max("max_ts")).first()[0]
@@ -161,11 +164,11 @@ def flush(spark: SparkSession, out_dir: str, state_dir: str, size_s: int = 10) -
 
 
 def emissions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/emissions").select(*EMISSION)
+    return read_committed(spark, f"{out_dir}/emissions/batch=*").select(*EMISSION)
 
 
 def late_rows(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/late").select(*columns)
+    return read_committed(spark, f"{out_dir}/late/batch=*").select(*columns)
 
 
 AUDIT = ["seq", "id", "ts", "max_ts", "lag", "class"]
@@ -195,7 +198,7 @@ def start_audit(
             lateness_class(F.col("max_ts"), F.col("ts"), size_s, delay_s, lateness_s).alias("class"),
         )
         _write_once(tagged, f"{out_dir}/batch={batch_id}")
-        m_end = spark.read.parquet(f"{out_dir}/batch={batch_id}").agg(F.max("max_ts")).first()[0]
+        m_end = read_committed(spark, f"{out_dir}/batch={batch_id}").agg(F.max("max_ts")).first()[0]
         if m_end is not None:
             clock.apply(spark.createDataFrame([(0, int(m_end))], "k int, max_ts bigint"), batch_id)
 

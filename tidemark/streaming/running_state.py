@@ -177,15 +177,17 @@ class FixedTimer(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
+        self.fired = handle.getValueState("fired", "fired boolean")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         for _ in rows:
             pass
-        if self.at_ms not in list(self.handle.listTimers()):
+        if not self.fired.exists() and self.at_ms not in list(self.handle.listTimers()):
             self.handle.registerTimer(self.at_ms)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.fired.update((True,))
         at = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
         yield pd.DataFrame({"id": [key[0]], "timer_at": [at]})
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import running, words
-from tidemark.streaming.keyed_table import KeyedTable, committed
+from tidemark.streaming.keyed_table import KeyedTable, committed, read_committed
 
 SENSOR_STATE_COLUMNS = ["id", "readings", "levels", "sum_vc", "max_vc", "last_seq", "last_ts", "last_vc"]
 
@@ -126,7 +126,7 @@ def count_words_stream(lines_stream: DataFrame, out_dir: str, state_dir: str, ch
         counted = counted.select(*WORD_OUT)
         if not committed(spark, out_batch):
             counted.write.mode("errorifexists").parquet(f"{out_batch}/attempt={uuid.uuid4().hex}")
-        totals = spark.read.parquet(f"{out_batch}").groupBy("word").agg(F.max("count").alias("total"))
+        totals = read_committed(spark, out_batch).groupBy("word").agg(F.max("count").alias("total"))
         table.apply(totals, batch_id)
 
     return (
@@ -176,7 +176,8 @@ def jump_alerts_stream(
         else:
             seeded = levels
         alerts = running.jump_alerts(seeded, threshold, ttl_s=ttl_s)
-        fresh = alerts.join(levels.select("seq"), "seq", "left_semi").select(*ALERT_OUT)
+        # A carried row comes first for its sensor, so it never alerts itself.
+        fresh = alerts.select(*ALERT_OUT)
         if not committed(spark, out_batch):
             fresh.write.mode("errorifexists").parquet(f"{out_batch}/attempt={uuid.uuid4().hex}")
         pt = F.col("pt") if ttl_s is not None else F.lit(None).cast("timestamp")
