@@ -2,8 +2,8 @@
 
 Common words (the anchors) are spread over running text, so what follows them
 samples all of it.  Each anchor gives one signature, itself with the next three
-words that are not anchors.  The start of a text and the bar between table cells
-count as anchors too, so texts without common words have signatures.  A
+words that are not anchors.  The start of a text, whatever its first word, and the bar
+between table cells count as anchors too, so texts without common words have signatures.  A
 fingerprint is the set of a text's signatures, and two are compared by Jaccard
 similarity.  Everything here is column expressions, so it runs inside Spark's own
 engine.
