@@ -48,7 +48,7 @@ class PieceModel:
         for piece in self.ids:
             self.longest.add_word(piece, len(piece))
         self.longest.make_automaton()
-        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
         self.shorter = lru_cache(maxsize=1 << 16)(self._shorter)
 
         text = [b"" if special[i] else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
@@ -143,7 +143,7 @@ class PieceModel:
 @lru_cache(maxsize=2)
 def _model(model_file: str) -> tuple[PieceModel, WordCodes]:
     model = PieceModel(model_file)
-    return model, WordCodes(lambda units: [model.encode_unit(u) for u in units], limit=8_000_000)
+    return model, WordCodes(lambda units: [model.encode_unit(u) for u in units], limit=3_000_000)
 
 
 def encode_texts(texts: pa.Array, model: PieceModel, codes: WordCodes) -> Iterator[np.ndarray]:
