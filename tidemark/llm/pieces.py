@@ -192,7 +192,7 @@ def decoded(tokens: DataFrame, model_file: str, *, out: str = "decoded") -> Data
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, _ = _model(model_file)
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             texts = [None if x is None else model.decode(np.frombuffer(x, "<u4")) for x in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, out])
 
