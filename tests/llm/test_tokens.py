@@ -56,6 +56,8 @@ def test_pieces_match_the_library(corpus, nothing, vocabularies):
         want = library.encode(texts[r.doc_id], add_bos=True, add_eos=True)
         assert np.frombuffer(r.token_ids, "<u4").tolist() == want and r.n_tokens == len(want)
         assert r.decoded == library.decode(want)
+    at_once = encoded(corpus.withColumn("doc_id", F.xxhash64("text")), file, decode_as="decoded").collect()
+    assert sorted(at_once, key=str) == sorted(rows, key=str)
     assert decoded(encoded(nothing, file), file).collect() == []
 
 

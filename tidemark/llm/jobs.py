@@ -57,8 +57,7 @@ def text_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
-    model_file = tokenizer_path("piece_bpe_32k.model")
-    tokens = pieces.decoded(pieces.encoded(documents(spark, base_dir), model_file), model_file)
+    tokens = pieces.encoded(documents(spark, base_dir), tokenizer_path("piece_bpe_32k.model"), decode_as="decoded")
     return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -24,6 +24,7 @@ from tidemark.llm.word_codes import WordCodes, spans_to_places
 from tidemark.llm.words import hash_words, small_batches, text_bytes
 
 SPACE = "▁"  # stands for a space in pieces
+BATCH_BYTES = 1 << 20  # text encoded at a time; the arrays for it take some forty times as much
 BREAKS = np.isin(np.arange(256), [9, 10, 11, 12])  # in no longer piece; a carriage return is
 
 
@@ -169,22 +170,27 @@ def encode_texts(texts: pa.Array, model: PieceModel, codes: WordCodes) -> Iterat
         yield np.concatenate([[model.begin], codes.ids[spans_to_places(begin[low:high], length[low:high])], [model.end]]).astype("<u4")
 
 
-def encoded(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text", decode_as: str | None = None) -> DataFrame:
     """One row per document: its id, ``n_tokens`` and ``token_ids``, the ids as little-endian unsigned 32-bit integers.
 
     Begin and end ids are counted and stored; a null or empty text has only
     those.  Repeated rows and rows without an id are encoded like any other.
-    Other columns are ignored.
+    Other columns are ignored.  ``decode_as`` names a further column for the text
+    that the ids decode to, worked out by the same Python workers.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, codes = _model(model_file)
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, BATCH_BYTES):
             found = list(encode_texts(batch.column(text_col), model, codes))
-            yield pa.record_batch([batch.column(id_col), pa.array([len(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], names=[id_col, "n_tokens", "token_ids"])
+            new = {"n_tokens": pa.array([len(x) for x in found], pa.int64()), "token_ids": pa.array([x.tobytes() for x in found], pa.binary())}
+            if decode_as:
+                new[decode_as] = pa.array([model.decode(x) for x in found], pa.string())
+            yield pa.record_batch([batch.column(id_col), *new.values()], names=[id_col, *new])
 
     rows = docs.select(id_col, text_col)
-    return rows.mapInArrow(encode, f"`{id_col}` {dict(rows.dtypes)[id_col]}, n_tokens long, token_ids binary")
+    text_back = f", `{decode_as}` string" if decode_as else ""
+    return rows.mapInArrow(encode, f"`{id_col}` {dict(rows.dtypes)[id_col]}, n_tokens long, token_ids binary{text_back}")
 
 
 def decoded(tokens: DataFrame, model_file: str, *, out: str = "decoded") -> DataFrame:
