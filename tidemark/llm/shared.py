@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from tidemark.session import new_run_dir
 
+SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once below the folder in ``spark.checkpoint.dir`` and read back.
 
-    Later steps read the files, so a lost executor costs only its own tasks.
+    Later steps read the files, so a lost executor costs only its own tasks, and
+    Spark may delete the shuffle files behind them as soon as they are complete.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEAN_UP, "false")
+    spark.conf.set(SHUFFLE_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
