@@ -65,5 +65,13 @@ def test_a_shared_passage_is_one_span(spark, prose):
     assert [(r.id, r.start, r.length, r.source_id, r.source_start) for r in spans] == [(2, 2, 28, 1, 1)]
 
 
+def test_a_repeated_near_copy_keeps_only_its_changed_word(spark, prose):
+    words = prose(6, 85).split()
+    near = " ".join([*words[:32], "changed", *words[33:]])
+    rows = [(1, " ".join(words)), (2, near), (2, near)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").collect()
+    assert [(r.n_removed, r.kept_text) for r in found] == [(84, "changed")] * 2
+
+
 def test_nothing_is_cut_from_nothing(nothing):
     assert without_repeats(nothing).collect() == []

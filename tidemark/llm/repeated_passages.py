@@ -170,9 +170,9 @@ def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     repeated = found.where("edge is null").select(*asked.columns).union(asked)
     path = ["id", "version", "source_id", "shift"]
     repeated = repeated.withColumn("shift", F.col("source_start") - F.col("start"))
-    repeated = repeated.withColumn("step", F.col("start") - F.row_number().over(Window.partitionBy(*path).orderBy("start")))
+    repeated = repeated.withColumn("step", F.col("start") - F.dense_rank().over(Window.partitionBy(*path).orderBy("start")))  # repeated rows send each edge twice
     return (
-        repeated.groupBy(*path, "step").agg(F.min("start").alias("start"), F.count(F.lit(1)).alias("length"))
+        repeated.groupBy(*path, "step").agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + 1).cast("long").alias("length"))
         .select("id", "version", "start", "length", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
     )
 
