@@ -2,12 +2,13 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, page_text, quality_classifier
+from tidemark.llm import language, page_text, quality_classifier, spot_signatures
 from tidemark.llm.fertility import with_fertility
 from tidemark.llm.spot_signatures import fingerprint, in_ranges, with_likeness, with_signatures
 
@@ -122,6 +123,25 @@ def test_signatures_follow_common_words(spark, corpus, nothing):
     assert with_signatures(nothing, "text", "s").collect() == []
 
 
+@pytest.mark.parametrize(("percent", "split"), [(50, 2000), (75, 2)])
+def test_near_copies_match_all_pairs(spark, corpus, prose, monkeypatch, percent, split):
+    monkeypatch.setattr(spot_signatures, "SPLIT_ROWS", split)
+    text = prose(1, 150).split()
+    edited = [(1000 + i, " ".join(text[: i * 5] + prose(i, i * 4).split() + text[i * 9 :])) for i in range(1, 16)]
+    docs = corpus.select("doc_id", "text").union(spark.createDataFrame(edited, "doc_id long, text string"))
+    first, want = {}, {}
+    rows = [r for r in with_signatures(docs, "text", "s").collect() if r.doc_id is not None and r.s]
+    for r in sorted(rows, key=lambda r: r.doc_id):
+        a = first.setdefault(frozenset(r.s), r.doc_id)
+        if a != r.doc_id:
+            want[a, r.doc_id] = 1.0
+    for (x, a), (y, b) in combinations(first.items(), 2):
+        if 100 * len(x & y) >= percent * len(x | y):
+            want[min(a, b), max(a, b)] = len(x & y) / len(x | y)
+    found = spot_signatures.similar_documents(docs, percent=percent).collect()
+    assert len(found) == len(want) > 6 and {(r.a, r.b): r.likeness for r in found} == want
+
+
 def test_every_row_sees_its_follower(spark):
     ids = [*range(0, 500, 7), 10_000, 10_001]
     docs, follow = in_ranges(spark.createDataFrame([(i, i) for i in ids], "doc_id long, tie long"), "doc_id", "tie")

@@ -5,15 +5,19 @@ samples all of it.  Each anchor gives one signature, itself with the next three
 words that are not anchors.  The start of a text, whatever its first word, and the bar
 between table cells count as anchors too, so texts without common words have signatures.  A
 fingerprint is the set of a text's signatures, and two are compared by Jaccard
-similarity.  Everything here is column expressions, so it runs inside Spark's own
-engine.
+similarity.  ``similar_documents`` searches a corpus for near copies: only sets of
+compatible length that share a rare signature are compared.  Everything here is
+column expressions, so it runs inside Spark's own engine.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.llm.shared import written
 from tidemark.operators.scan import SEG, bucketize, order_splits
 
 #: Common English, German, French and Spanish words.
@@ -26,6 +30,8 @@ ANCHORS = """
 
 CHAIN = 3
 MARK = "\x01"  # joins an anchor with the word after it
+KNOWN_COUNTS = 100_000  # the most frequent signatures, which are looked up last
+SPLIT_ROWS = 2_000  # index entries of one signature that one task pairs with as many others
 
 
 def with_signatures(docs: DataFrame, text_col: str, out: str, anchors: list[str] = ANCHORS) -> DataFrame:
@@ -58,6 +64,63 @@ def fingerprint(signature_set: Column) -> Column:
     return F.array_join(F.transform(signature_set, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), "")
 
 
+def _rare_signatures(sets: DataFrame, percent: int) -> DataFrame:
+    """Of every set the rarest signatures, so many that two similar sets have one of them in common, with their places."""
+    entries = sets.select("set", "size", F.explode("spots").alias("spot"))
+    common = entries.groupBy("spot").agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy(F.desc("n"), "spot").limit(KNOWN_COUNTS)
+    rare_first = Window.partitionBy("set").orderBy(F.coalesce("n", F.lit(0)), "spot")
+    entries = entries.join(F.broadcast(common), "spot", "left").withColumn("place", F.row_number().over(rare_first))
+    return entries.where(f"place <= size - (size * {percent} + 99) div 100 + 1").drop("n")
+
+
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets that share a rare signature and can still reach the similarity by length and place.
+
+    Sets are dealt out by length, so that a set only meets its own and the next
+    longer part.  The entries of a frequent signature are cut into shares, and
+    every two shares meet in a group of their own.
+    """
+    part = lambda size: F.floor(F.log(size) / log(max(100 / percent, 1.1)))
+    crowded = entries.groupBy("spot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SPLIT_ROWS)
+    crowded = crowded.select("spot", F.ceil(F.col("n") / SPLIT_ROWS).alias("shares"))
+    entries = entries.join(F.broadcast(crowded), "spot", "left").withColumn("shares", F.coalesce("shares", F.lit(1)))
+    own, every = F.pmod(F.xxhash64("set"), "shares"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))
+    shorter = entries.withColumn("part", F.explode(F.sequence(part(F.col("size")), part(F.expr(f"size * 100 div {percent}")))))
+    x = shorter.withColumn("row", own).withColumn("column", every).alias("x")
+    y = entries.withColumn("part", part(F.col("size"))).withColumn("column", own).withColumn("row", every).alias("y")
+    most = "least(x.size - x.place, y.size - y.place) + 1"  # signatures in common, if this is the first
+    pairs = x.join(
+        y,
+        F.expr(
+            "x.spot = y.spot and x.part = y.part and x.row = y.row and x.column = y.column"
+            " and (x.size < y.size or x.size = y.size and x.set < y.set)"
+            f" and ({most}) * {100 + percent} >= (x.size + y.size) * {percent}"
+        ),
+    )
+    return pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+
+
+def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 50) -> DataFrame:
+    """Near copies ``(a, b, likeness)``, ``a < b``: ids whose signature sets have a Jaccard similarity of ``percent`` / 100 or more.
+
+    No such pair is missed.  Documents with equal sets stand for each other: the
+    one with the smallest id is paired with each of them and, for all of them,
+    with other near copies.  Documents without an id or a signature are in no pair.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    # Filtered only once written: a filter further up would work every signature out many times over.
+    rows = written(with_signatures(rows, "text", "spots").select("id", "spots"), "signatures").where(F.size("spots") > 0)
+    rows = rows.withColumn("set", F.xxhash64("spots"))
+    sets = written(rows.groupBy("set", "spots").agg(F.min("id").alias("id")).withColumn("size", F.size("spots").cast("long")), "signature-sets")
+    pairs = written(_candidates(written(_rare_signatures(sets, percent), "rare-signatures"), percent), "candidates")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("id").alias(f"id_{side}"), F.col("spots").alias(f"of_{side}")), side)
+    pairs = with_likeness(pairs, "of_a", "of_b", "likeness").where(F.col("likeness") >= percent / 100)
+    near = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "likeness")
+    equal = rows.select("set", F.col("id").alias("b")).join(sets.select("set", F.col("id").alias("a")), "set").select("a", "b", F.lit(1.0).alias("likeness"))
+    return near.union(equal).where("a <> b").groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
+
+
 def in_ranges(docs: DataFrame, order: str, tie: str) -> tuple[DataFrame, WindowSpec]:
     """``docs`` dealt out by ranges of ``order``, and a window in which every row's follower stands behind it.
 
