@@ -96,6 +96,12 @@ def test_network_gradient():
         assert (above - below) / 2e-2 == pytest.approx(slope[at], rel=0.05, abs=1e-4)
 
 
+def test_every_word_of_a_block_counts(prose):
+    start = prose(1, 80)
+    one, other = (page_text.describe(page_text.Block((), f"{start} {end}", 0.0)) for end in ("river", "stone"))
+    assert (one != other).any()
+
+
 def test_articles_of_unseen_layouts(spark, prose):
     def page(i, marked):
         box, end = ("<article>", "</article>") if marked else ('<div class="post">', "</div>")

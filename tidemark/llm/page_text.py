@@ -116,11 +116,11 @@ def _surroundings(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
 
 
 def describe(block: Block) -> np.ndarray:
-    """The block as numbers: names around it, its first words, its shape."""
+    """The block as numbers: names around it, its words, its shape."""
     out = np.zeros(PATH + WORDS + SHAPE, np.float32)
     if block.path:
         out[:PATH] = _surroundings(block.path)
-    out[PATH : PATH + WORDS] = _vectors[_hashed(block.text[:300].lower().split()[:24]), :WORDS].mean(axis=0)
+    out[PATH : PATH + WORDS] = _vectors[_hashed(block.text.lower().split()), :WORDS].mean(axis=0)
     last = block.path[-1][0] if block.path else ""
     out[PATH + WORDS :] = np.log1p(len(block.text)) / 8, block.links, last == "p", last[:1] == "h", block.text[-1] in ".!?"
     return out
