@@ -102,12 +102,19 @@ def test_every_word_of_a_block_counts(prose):
     assert (one != other).any()
 
 
-def test_articles_of_unseen_layouts(spark, prose):
-    def page(i, marked):
+@pytest.fixture(scope="module")
+def page(prose):
+    """A maker of invented pages, with or without an article element."""
+
+    def make(i, marked):
         box, end = ("<article>", "</article>") if marked else ('<div class="post">', "</div>")
         body = "".join(f"<p>{prose(i * 9 + k, 30)}.</p>" for k in range(4))
         return f'<html><head><title>t</title><script>x("</p>")</script></head><body><nav><a href="/">{prose(i, 2)}</a></nav>{box}<h1>Title &amp; {i}</h1>{body}{end}<div class="comments"><p>{prose(i + 500, 20)}.</p></div><footer>{prose(i, 5)}</footer>'
 
+    return make
+
+
+def test_articles_of_unseen_layouts(spark, prose, page):
     rows = [(i, page(i, True)) for i in range(40)] + [(90, None), (91, ""), (92, "<p")]
     pages = spark.createDataFrame(rows, "page_id long, html string")
     model = page_text.train(pages, steps=200)
@@ -119,6 +126,14 @@ def test_articles_of_unseen_layouts(spark, prose):
             assert r.text == ""
 
 
+def test_articles_without_a_marked_page(spark, prose, page):
+    long = page(1, True).replace("</article>", f"<p>{'long ' * 10_000}</p></article>")
+    pages = spark.createDataFrame([(i, page(i, False)) for i in range(10)], "page_id long, html string")
+    model = page_text.train(pages.union(spark.createDataFrame([(10, long)], pages.schema)))
+    for r in page_text.main_text(pages, model).collect():
+        assert r.text == "\n".join([f"Title & {r.page_id}", *(prose(r.page_id * 9 + k, 30) + "." for k in range(4))])
+
+
 def test_signatures_follow_common_words(spark, corpus, nothing):
     rows = spark.createDataFrame([("the quick of brown fox jumps",), ("THE quick, of brown fox jumps!",), ("other",), ("",), (None,)], "text string")
     found = [r.s for r in with_signatures(rows, "text", "s").collect()]

@@ -9,7 +9,8 @@ The network is trained on pages that mark their article with an ``article`` or
 ``main`` element.  So that it also works on pages without one, most training
 pages are shown in other clothes: their article and their surroundings get other
 usual container names, and blocks of other pages appear as comments, notices or
-teasers.
+teasers.  For tables without marked pages there are stored weights, from an earlier
+training: the ``state`` of a ``Labeller``, saved with ``numpy.savez_compressed``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from importlib import resources
 from zlib import crc32
 
 import numpy as np
@@ -178,6 +180,14 @@ class Labeller:
         return found
 
 
+def stored() -> Labeller:
+    """The network with the weights kept beside this module."""
+    model = Labeller()
+    with resources.files("tidemark.llm").joinpath("page_text.npz").open("rb") as file, np.load(file) as weights:
+        model.state = dict(weights)
+    return model
+
+
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     longest = max(map(len, pages))
     x, mask = np.zeros((len(pages), longest, PATH + WORDS + SHAPE), np.float32), np.zeros((len(pages), longest), np.float32)
@@ -215,14 +225,18 @@ def _disguised(page: list[Block], others: list[Block], rng: np.random.Generator)
     return out, labels
 
 
-def train(pages: DataFrame, *, html_col: str = "html", sample: int = SAMPLE, steps: int = STEPS) -> Labeller:
-    """Fit on at most ``sample`` pages that have an article element, the first by hash; without any, on none."""
-    marked = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<(article|main)\\b") & (F.length("html") < 50_000))
+def train(pages: DataFrame, *, html_col: str = "html", sample: int = SAMPLE, steps: int = STEPS, longest: int = 50_000) -> Labeller:
+    """Fit on at most ``sample`` pages that have text in an article element, the first by hash.
+
+    Pages of ``longest`` characters or more are not learnt from, which bounds the
+    driver's memory.  If no page is left, the stored weights are returned.
+    """
+    marked = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<(article|main)\\b") & (F.length("html") < longest))
     texts = [r["html"] for r in marked.orderBy(F.xxhash64("html"), "html").limit(sample).collect()]
-    parsed = [p for p in map(blocks, texts) if p]
-    model, rng = Labeller(), np.random.default_rng(1)
+    parsed = [p for p in map(blocks, texts) if any(map(in_article, p))]
     if not parsed:
-        return model
+        return stored()
+    model, rng = Labeller(), np.random.default_rng(1)
     others = [b for p in parsed for b in p]
     shown = [(p, [in_article(b) for b in p]) for p in parsed] + [_disguised(p, others, rng) for p in parsed for _ in range(3)]
     data = sorted(((np.array([describe(b) for b in p]), np.array(y, np.float32)) for p, y in shown), key=lambda d: len(d[0]))
