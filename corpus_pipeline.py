@@ -22,8 +22,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language is told clearly, by a model fitted on those that name theirs."""
-    judged = language.identify(docs, language.train(docs))
+    """Documents whose language is told clearly, by a model fitted on those that name theirs.
+
+    If none does, no language can be told and all documents with a letter stay.
+    """
+    model = language.train(docs)
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, model)
     return judged.where("lang_pred <> 'und' and not ambiguous").select(*docs.columns)
 
 

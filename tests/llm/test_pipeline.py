@@ -19,3 +19,9 @@ def test_stages_take_empty_tables(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").collect() == []
+
+
+def test_documents_stay_when_none_names_its_language(spark):
+    rows = [(1, "Some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
