@@ -5,15 +5,15 @@ watermark follows arrival order over all rows.  A plain
 ``Window.partitionBy(key).orderBy(seq)`` puts a hot key, or the whole table,
 into one task.  Here the order is cut into segments instead:
 
-1. Keys holding more than a fair share of rows are *heavy*.  At most
-   ``share_factor * parallelism`` keys can be heavy, so their list is collected
-   and tested as a set.  ``tidemark.scan.shareFactor`` in the session conf
-   overrides the factor.
-2. Rows of heavy keys are split into arrival buckets by counts of ``seq`` ranges
-   over the heavy rows, so every (key, bucket) holds at most about
-   ``heavy rows / buckets`` rows (``tidemark.scan.buckets`` overrides the
-   default of ``share_factor * parallelism`` buckets).  Light keys keep one
-   segment.
+1. One pass over the input counts its most frequent keys and finds quantiles of the
+   order, both as sketches of bounded size.  They only steer how evenly the work is
+   spread, so estimates are enough.  Keys holding more than a fair share of rows are
+   *heavy*; at most ``share_factor * parallelism`` keys can be.
+   ``tidemark.scan.shareFactor`` in the session conf overrides the factor.
+2. Rows of heavy keys are split into arrival buckets at the quantiles of all rows, so
+   every (key, bucket) holds at most about ``rows / buckets`` rows
+   (``tidemark.scan.buckets`` overrides the default of ``share_factor * parallelism``
+   buckets).  Light keys keep one segment.
 3. A small table of per-segment partial aggregates is scanned per key to give
    each segment the aggregate of all earlier segments (its *prefix*).
 4. Each segment finishes its own running aggregate and combines it with the prefix.
@@ -25,6 +25,7 @@ by size.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -37,50 +38,49 @@ SEG = "_seg"
 HEAVY = "_heavy"
 
 
-FINE = 16  # ranges counted per wanted bucket
+SKETCHES = 64  # sketches that reach the driver; each covers a share of the input's partitions
 
 
-def order_splits(df: DataFrame, order: str, buckets: int) -> list[float]:
-    """Bucket edges that cut ``order`` into about ``buckets`` equal parts.
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys)
+
+
+def frequent_keys_and_splits(df: DataFrame, keys: Sequence[str], order: str, buckets: int) -> tuple[list[int], list[float]]:
+    """Hashes of the keys with more than ``1 / buckets`` of the rows, and edges that cut ``order`` into about ``buckets`` equal parts.
 
-    Rows are counted per range of equal width with a grouped count, which Spark
-    combines before the shuffle.  A range that holds more than a bucket's share
-    is cut again, so values may be spread unevenly.  At most ``FINE * buckets``
-    counts for each such range reach the driver.
+    Both come from one pass.  Partitions are summarised in at most ``SKETCHES`` groups,
+    whose counts and quantiles are merged here.
     """
-    values = df.select(F.col(order).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    low, high, total = values.agg(F.min("x"), F.max("x"), F.count("x")).first()
-    if buckets <= 1 or not total or low == high or not math.isfinite(high - low):
-        return [-math.inf, math.inf]
-    share = total / buckets
-    cells: list[tuple[float, int]] = []  # lower edge of a range and its rows
-    wide = [(low, high)]
-    while wide:
-        # Fewer than ``buckets`` ranges can hold more than a bucket's share.
-        x, parts = F.col("x"), buckets * FINE if len(wide) == 1 else 2 * FINE
-        cell = F.lit(None).cast("struct<range:int,part:int>")
-        for i, (a, b) in enumerate(wide):
-            part = F.least(F.floor((x - a) * (parts / (b - a))), F.lit(parts - 1)).cast("int")
-            inside = (x >= a) & ((x < b) if b < high else (x <= b))
-            cell = F.when(inside, F.struct(F.lit(i).alias("range"), part.alias("part"))).otherwise(cell)
-        counts = values.select(cell.alias("cell")).where("cell is not null").groupBy("cell.range", "cell.part").count().collect()
-        again = []
-        for i, part, n in counts:
-            a, b = wide[i]
-            edges = a + part * (b - a) / parts, a + (part + 1) * (b - a) / parts
-            # A range of one value cannot be cut; neither can one as narrow as the number type allows.
-            if n > share and edges[1] - edges[0] > max(1.0, abs(high) * 1e-12):
-                again.append(edges)
-            else:
-                cells.append((edges[0], n))
-        wide = again
-    splits, held = [], 0
-    for edge, n in sorted(cells):
-        if held and held + n > share:
-            splits.append(edge)
-            held = 0
-        held += n
-    return [-math.inf, *sorted(set(splits)), math.inf]
+    points = max(64, 8 * buckets // SKETCHES, 4 * buckets if buckets <= 256 else 0)
+    shares = ", ".join(f"{i / points!r}D" for i in range(points))
+    tracked = max(1_000, min(8 * buckets, 1_000_000))
+    rows = df.select(_key_hash(keys).alias("key") if keys else F.lit(0).alias("key"), F.col(order).cast("double").alias("x"))
+    found = (
+        rows.groupBy((F.spark_partition_id() % SKETCHES).alias("part"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.expr(f"percentile_approx(if(isnan(x), null, x), array({shares}), {4 * points})").alias("edges"),
+            (F.expr(f"approx_top_k(key, {min(buckets, tracked)}, {tracked})") if keys else F.array()).alias("top"),
+        )
+        .collect()
+    )
+    total, counts = sum(r["rows"] for r in found), Counter()
+    for r in found:
+        counts.update({item: n for item, n in r["top"]})
+    heavy = [key for key, n in counts.items() if n * buckets > total]
+    weighted = sorted((x, r["rows"] / points) for r in found for x in r["edges"] or ())
+    splits, held = [], 0.0
+    for x, weight in weighted:
+        if held >= total / buckets and len(splits) < buckets - 1:
+            splits.append(x)
+            held = 0.0
+        held += weight
+    return heavy, [-math.inf, *sorted({x for x in splits if math.isfinite(x)}), math.inf]
+
+
+def order_splits(df: DataFrame, order: str, buckets: int) -> list[float]:
+    """Edges that cut ``order`` into about ``buckets`` equal parts."""
+    return frequent_keys_and_splits(df, [], order, buckets)[1]
 
 
 def bucketize(df: DataFrame, order: str, splits: list[float], out: str = SEG) -> DataFrame:
@@ -106,36 +106,18 @@ def with_segments(
     With no keys the whole input is one ordered sequence and every row is heavy.
     """
     spark = df.sparkSession
-    par = parallelism(spark)
     share_factor = int(spark.conf.get("tidemark.scan.shareFactor", None) or share_factor)
-    n_buckets = buckets or int(spark.conf.get("tidemark.scan.buckets", None) or share_factor * par)
+    fair = share_factor * parallelism(spark)
+    n_buckets = buckets or int(spark.conf.get("tidemark.scan.buckets", None) or fair)
     if not keys:
-        splits = order_splits(df, order, n_buckets)
-        return bucketize(df, order, splits).withColumn(HEAVY, F.lit(True))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    # Fewer than share_factor * parallelism keys can each hold more than
-    # total / (share_factor * parallelism) rows, so this list is small.
-    heavy = (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("_n") * F.lit(share_factor * par) > F.col("_total"))
-        .select(*keys)
-        .collect()
-    )
+        return bucketize(df, order, order_splits(df, order, n_buckets)).withColumn(HEAVY, F.lit(True))
+    heavy, splits = frequent_keys_and_splits(df, keys, order, max(fair, n_buckets))
     if not heavy:
         return df.withColumn(HEAVY, F.lit(False)).withColumn(SEG, F.lit(0))
-    if len(keys) == 1:
-        values = [r[0] for r in heavy if r[0] is not None]
-        is_heavy = F.coalesce(F.col(keys[0]).isin(values), F.lit(False))
-        if any(r[0] is None for r in heavy):
-            # rows without a key form one group too, and it can be the hot one
-            is_heavy = is_heavy | F.col(keys[0]).isNull()
-        marked = df.withColumn(HEAVY, is_heavy)
-    else:
-        heavy_df = df.sparkSession.createDataFrame(heavy, df.select(*keys).schema).withColumn(HEAVY, F.lit(True))
-        marked = join_on(df, heavy_df, list(keys)).withColumn(HEAVY, F.coalesce(F.col(HEAVY), F.lit(False)))
-    splits = order_splits(marked.where(F.col(HEAVY)), order, n_buckets)
-    bucketed = bucketize(marked, order, splits, "_bucket")
+    # fewer edges when the conf asks for fewer buckets than there can be heavy keys
+    step = max(1, len(splits) // n_buckets)
+    splits = [-math.inf, *splits[step:-1:step], math.inf]
+    bucketed = bucketize(df.withColumn(HEAVY, _key_hash(keys).isin(heavy)), order, splits, "_bucket")
     return bucketed.withColumn(SEG, F.when(F.col(HEAVY), F.col("_bucket")).otherwise(F.lit(0))).drop("_bucket")
 
 
