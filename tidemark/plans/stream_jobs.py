@@ -9,12 +9,16 @@ where it stopped.  Without one they go to a fresh folder below
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import gateways
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import ingest, running_state, state_jobs, windows
+from tidemark.streaming import gating, ingest, running_state, state_jobs, windows
 from tidemark.streaming.keyed_table import read_committed
 from tidemark.streaming.runner import run_available
 
@@ -132,14 +136,34 @@ def watermarked_window_stream(spark: SparkSession, base_dir: str, run_dir: str |
     return _appended(windows.event_window_counts(readings, 10, 0), run_dir or new_run_dir(spark, "watermarked_window_stream"))
 
 
-def running_levels_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Running sum, maximum and mean level per sensor from a stream, remembered across micro-batches."""
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Keyed processors need the RocksDB state store."""
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
     spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
+        yield
+    finally:
+        spark.conf.set(provider, before)
+
+
+def running_levels_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Running sum, maximum and mean level per sensor from a stream, remembered across micro-batches."""
+    with _rocksdb_state(spark):
         levels = running_state.running_levels(stream_table(spark, base_dir, "readings"))
         rows = levels.select("seq", "id", "sum_vc", "max_vc", "avg_vc")
         return _appended(rows, run_dir or new_run_dir(spark, "running_levels_stream"))
-    finally:
-        spark.conf.set(provider, before)
+
+
+STATUS_PARTITIONS = 4  # of the gateway status topic
+
+
+def gateway_gated_readings(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Readings that arrived while their gateway last reported up, from two streams; the others are set aside."""
+    run = run_dir or new_run_dir(spark, "gateway_gated_readings")
+    messages = gateways.status_messages(stream_table(spark, base_dir, "topic_records"))
+    with _rocksdb_state(spark):
+        run_available(gating.start_gate(stream_table(spark, base_dir, "readings"), messages, run, STATUS_PARTITIONS))
+        gating.close_gate(spark, run)
+    return gating.gate_output(spark, run, gating.PASSED)

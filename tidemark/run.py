@@ -14,12 +14,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import jobs, stream_jobs
+from tidemark.plans import jobs, site_jobs, stream_jobs
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, stream_jobs):
+    for module in (jobs, site_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

@@ -41,10 +41,14 @@ def committed(spark: SparkSession, batch_dir: str) -> bool:
     return len(_glob(spark, f"{batch_dir}/attempt=*/_SUCCESS")) > 0
 
 
+def committed_attempts(spark: SparkSession, batches: str) -> list[str]:
+    """Folders of all attempts that committed below the batch folders that match ``batches``."""
+    return [path.rpartition("/")[0] for path in _glob(spark, f"{batches}/attempt=*/_SUCCESS")]
+
+
 def read_committed(spark: SparkSession, batches: str) -> DataFrame:
     """Rows of all attempts that committed below the batch folders that match ``batches``."""
-    done = _glob(spark, f"{batches}/attempt=*/_SUCCESS")
-    return spark.read.parquet(*[path.rpartition("/")[0] for path in done])
+    return spark.read.parquet(*committed_attempts(spark, batches))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
