@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fertility, language, packing, page_text, pieces, quality_classifier, repeated_passages, similarity_join
+from tidemark.llm import centroids, fertility, graph_search, language, packing, page_text, pieces, quality_classifier, repeated_passages, similarity_join
 from tidemark.sources.tables import read_table
 
 
@@ -75,3 +75,23 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_classifier.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
     scores = quality_classifier.scored(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return graph_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors in 16 clusters after three rounds, on a grid of 1/64, with the inertia of each cluster."""
+    vectors = read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("x"))
+    whole = (F.size("x") == 64) & F.forall("x", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    grid = vectors.where(whole).select("id", F.transform("x", lambda c: F.floor(c.cast("double") * 64)).alias("vector"))
+    starts = grid.orderBy(F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")), 256), "vector").limit(16).collect()
+    if not starts:
+        rows, found = grid.select("id", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")), []
+    else:
+        rows, found = centroids.clustered(grid, [r["vector"] for r in starts], rounds=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return centroids.with_inertia(rows, found).select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest)
