@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,7 +174,7 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
     points, graph = [], None
     for whole in batches:
         is_query = whole.column("is_query")
-        points.append(whole.filter(pa.compute.invert(is_query)))
+        points.append(whole.filter(pc.invert(is_query)))
         queries = whole.filter(is_query)
         if not queries.num_rows or not (graph or any(p.num_rows for p in points)):
             continue
