@@ -111,7 +111,7 @@ def lateness_threshold_sweep(readings: DataFrame, delays_s: Sequence[int], size_
     return stacked.select(
         F.col("_e.delay_s").alias("delay_s"),
         F.col("_e.late_rows").cast("bigint").alias("late_rows"),
-        (F.col("_e.late_rows") / F.col("_n")).cast("double").alias("late_share"),
+        F.try_divide("_e.late_rows", "_n").cast("double").alias("late_share"),
     )
 
 

@@ -23,7 +23,7 @@ def _write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # --- watermarks and late data -------------------------------------------------
@@ -98,9 +98,7 @@ def routed_reading_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading routed to s1, s2 or main, written as one table partitioned by route."""
     routed = transforms.route(_readings(spark, base_dir), "id", {HOT_ID: "s1", SECOND_ID: "s2"})
     path = f"{new_run_dir(spark, 'routed_reading_sink')}/routed"
-    _write_and_read(routed, path, ["route"])
-    back = spark.read.parquet(path)
-    return back.select("seq", "id", "ts", "vc", "pt", "feed", "route")
+    return _write_and_read(routed, path, ["route"]).select("seq", "id", "ts", "vc", "pt", "feed", "route")
 
 
 def reading_redelivery_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,11 +14,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import gateways
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import gating, ingest, running_state, state_jobs, windows
+from tidemark.streaming import gating, ingest, late_report, running_state, state_jobs, windows
 from tidemark.streaming.keyed_table import read_committed
 from tidemark.streaming.runner import run_available
 
@@ -72,7 +73,7 @@ def streaming_word_count(spark: SparkSession, base_dir: str, run_dir: str | None
     run = run_dir or new_run_dir(spark, "streaming_word_count")
     lines = stream_table(spark, base_dir, "text_lines")
     run_available(state_jobs.count_words_stream(lines, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
-    return read_committed(spark, f"{run}/out/batch=*").select(*state_jobs.WORD_OUT)
+    return read_committed(spark, f"{run}/out/batch=*", state_jobs.WORD_SCHEMA)
 
 
 def jump_alert(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -80,13 +81,12 @@ def jump_alert(spark: SparkSession, base_dir: str, run_dir: str | None = None) -
     run = run_dir or new_run_dir(spark, "jump_alert")
     readings = stream_table(spark, base_dir, "readings")
     run_available(state_jobs.jump_alerts_stream(readings, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
-    return read_committed(spark, f"{run}/out/batch=*").select(*state_jobs.ALERT_OUT)
+    return read_committed(spark, f"{run}/out/batch=*", state_jobs.ALERT_SCHEMA)
 
 
 def history_join(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Inspections paired with registrations of the same sensor as a stream-stream join:
     each pair is emitted once, when the later of its two rows arrives."""
-    run = run_dir or new_run_dir(spark, "history_join")
     reg = stream_table(spark, base_dir, "registrations").where(F.col("sensor_no").isNotNull())
     ins = stream_table(spark, base_dir, "inspections").where(F.col("sensor_no").isNotNull()).select(
         "inspection_id", "sensor_no", "inspector", "outcome", "inspected_at"
@@ -94,31 +94,19 @@ def history_join(spark: SparkSession, base_dir: str, run_dir: str | None = None)
     pairs = reg.join(ins, "sensor_no", "inner").select(
         "sensor_no", "sensor_id", "site", "registered_at", "inspection_id", "inspector", "outcome", "inspected_at"
     )
-    query = (
-        pairs.withColumn("kind", F.lit(ingest.ACCEPTED))
-        .writeStream.format("parquet")
-        .partitionBy("kind")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{run}/out")
-    )
-    run_available(query)
-    return ingest.accepted(
-        spark,
-        f"{run}/out",
-        ["sensor_no", "sensor_id", "site", "registered_at", "inspection_id", "inspector", "outcome", "inspected_at"],
-    )
+    return _appended(pairs, run_dir or new_run_dir(spark, "history_join"))
+
+
+def start_late_report(spark: SparkSession, base_dir: str, run: str) -> StreamingQuery:
+    return late_report.start(stream_table(spark, base_dir, "readings"), f"{run}/out", f"{run}/state", f"{run}/checkpoint")
 
 
 def late_window_report(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Revisioned 10 s window counts (2 s delay, 3 s lateness) from a stream of
     readings, with late readings written to their own table; windows still
     open when the input ends are closed by a final flush."""
-    from tidemark.streaming import late_report
-
     run = run_dir or new_run_dir(spark, "late_window_report")
-    readings = stream_table(spark, base_dir, "readings")
-    run_available(late_report.start(readings, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
+    run_available(start_late_report(spark, base_dir, run))
     late_report.flush(spark, f"{run}/out", f"{run}/state")
     return late_report.emissions(spark, f"{run}/out")
 

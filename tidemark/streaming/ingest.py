@@ -61,12 +61,24 @@ def ingest_landed_lines(lines: DataFrame, out_dir: str, checkpoint_dir: str, ava
     return start_sink(parse_landed_lines(lines), out_dir, checkpoint_dir, available_now)
 
 
+SINK_TYPES = {
+    "file": "string", "line_no": "int", "landed_at": "timestamp", "partition": "int", "offset": "bigint", "timestamp": "timestamp",
+    "key": "string", "value": "string", "id": "string", "ts": "bigint", "vc": "int", "reason": "string",
+}
+
+
+def _landed(spark: SparkSession, out_dir: str, columns: list[str], kind: str) -> DataFrame:
+    """Types are given, as a sink that got no rows has no file to tell them."""
+    schema = ", ".join(f"{c} {SINK_TYPES[c]}" for c in columns)
+    return spark.read.schema(f"{schema}, kind string").parquet(out_dir).where(F.col("kind") == kind).select(*columns)
+
+
 def accepted(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col("kind") == ACCEPTED).select(*columns)
+    return _landed(spark, out_dir, columns, ACCEPTED)
 
 
 def rejected(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col("kind") == REJECTED).select(*columns)
+    return _landed(spark, out_dir, columns, REJECTED)
 
 
 # --- message topic -------------------------------------------------------------

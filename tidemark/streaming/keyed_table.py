@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,9 +47,10 @@ def committed_attempts(spark: SparkSession, batches: str) -> list[str]:
     return [path.rpartition("/")[0] for path in _glob(spark, f"{batches}/attempt=*/_SUCCESS")]
 
 
-def read_committed(spark: SparkSession, batches: str) -> DataFrame:
-    """Rows of all attempts that committed below the batch folders that match ``batches``."""
-    return spark.read.parquet(*committed_attempts(spark, batches))
+def read_committed(spark: SparkSession, batches: str, schema: T.StructType | str) -> DataFrame:
+    """Rows of all attempts that committed below the batch folders that match ``batches``; there may be none."""
+    done = committed_attempts(spark, batches)
+    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -95,8 +97,8 @@ class KeyedTable:
                 best = (int(m.group(1)), marker.rsplit("/", 1)[0])
         return best
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """Latest row per key, or None while nothing has been committed.
+    def current(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame | None:
+        """Latest row per key, or None while nothing has been committed; with ``of``, only keys that it holds.
 
         With ``before``, the table as it was before batch ``before``: a
         replayed batch then sees the same state as its first attempt, whatever
@@ -106,18 +108,18 @@ class KeyedTable:
         parts = []
         if snap is not None:
             parts.append(self.spark.read.parquet(snap[1]).select(*self.keys, *self.values, F.lit(snap[0]).alias("batch")))
-        if exists(self.spark, self.deltas):
-            d = self.spark.read.parquet(self.deltas)
-            if snap is not None:
-                d = d.where(F.col("batch") > snap[0])
-            if before is not None:
-                d = d.where(F.col("batch") < before)
+        number = lambda path: int(re.search(r"/batch=(\d+)/", path)[1])
+        new = [p for p in committed_attempts(self.spark, f"{self.deltas}/batch=*") if (snap is None or number(p) > snap[0]) and (before is None or number(p) < before)]
+        if new:
+            d = self.spark.read.option("basePath", self.deltas).parquet(*new)
             parts.append(d.select(*self.keys, *self.values, F.col("batch").cast("int").alias("batch")))
         if not parts:
             return None
         raw = parts[0]
         for p in parts[1:]:
             raw = raw.unionByName(p)
+        if of is not None:
+            raw = raw.join(of.select(*self.keys), self.keys, "left_semi")
         latest = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
         return raw.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(*self.keys, *self.values)
 

@@ -26,15 +26,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import event_time, window_start_s
 from tidemark.operators.lateness import LATE, ON_TIME, REFIRE, lateness_class
 from tidemark.operators.scan import global_running_max
+from tidemark.sources.tables import READINGS_SCHEMA
 from tidemark.streaming.keyed_table import KeyedTable, committed, read_committed
 
 WINDOW_STATE = ["id", "start", "n0", "nref", "closed", "finished"]
-EMISSION = ["id", "window_start", "window_end", "revision", "row_count"]
+EMISSION_SCHEMA = "id string, window_start timestamp, window_end timestamp, revision int, row_count bigint"
 
 
 def _tables(spark: SparkSession, state_dir: str) -> tuple[KeyedTable, KeyedTable]:
@@ -76,7 +78,7 @@ def process_batch(
     tagged = tagged.withColumn("start", window_start_s("ts", size_s))
     # Written once, split by class: the steps below read only the part they need.
     _write_once(tagged, f"{state_dir}/tagged/batch={batch_id}", "_class")
-    tagged = read_committed(spark, f"{state_dir}/tagged/batch={batch_id}")
+    tagged = read_committed(spark, f"{state_dir}/tagged/batch={batch_id}", tagged.schema)
     try:
         _write_once(tagged.where(F.col("_class") == LATE).select(*batch.columns), f"{out_dir}/late/batch={batch_id}")
         m_end = tagged.agg(F.max("max_ts")).first()[0]
@@ -164,11 +166,11 @@ def flush(spark: SparkSession, out_dir: str, state_dir: str, size_s: int = 10) -
 
 
 def emissions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_committed(spark, f"{out_dir}/emissions/batch=*").select(*EMISSION)
+    return read_committed(spark, f"{out_dir}/emissions/batch=*", EMISSION_SCHEMA)
 
 
 def late_rows(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    return read_committed(spark, f"{out_dir}/late/batch=*").select(*columns)
+    return read_committed(spark, f"{out_dir}/late/batch=*", T.StructType([READINGS_SCHEMA[c] for c in columns]))
 
 
 AUDIT = ["seq", "id", "ts", "max_ts", "lag", "class"]
@@ -198,7 +200,7 @@ def start_audit(
             lateness_class(F.col("max_ts"), F.col("ts"), size_s, delay_s, lateness_s).alias("class"),
         )
         _write_once(tagged, f"{out_dir}/batch={batch_id}")
-        m_end = read_committed(spark, f"{out_dir}/batch={batch_id}").agg(F.max("max_ts")).first()[0]
+        m_end = read_committed(spark, f"{out_dir}/batch={batch_id}", tagged.schema).agg(F.max("max_ts")).first()[0]
         if m_end is not None:
             clock.apply(spark.createDataFrame([(0, int(m_end))], "k int, max_ts bigint"), batch_id)
 

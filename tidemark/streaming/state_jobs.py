@@ -83,9 +83,7 @@ def upsert_sensor_state(readings_stream: DataFrame, state_dir: str, checkpoint_d
         if table.applied(batch_id):
             return
         changes = sensor_changes(batch)
-        old = table.current(before=batch_id)
-        if old is not None:
-            old = old.join(changes.select("id"), "id", "left_semi")
+        old = table.current(before=batch_id, of=changes)
         table.apply(merge_sensor_state(old, changes), batch_id)
 
     return (
@@ -103,6 +101,7 @@ def sensor_state(spark: SparkSession, state_dir: str) -> DataFrame:
 # --- running word counts ------------------------------------------------------
 
 WORD_OUT = ["file", "line_no", "pos", "word", "count"]
+WORD_SCHEMA = "file string, line_no int, pos int, word string, count bigint"
 
 
 def count_words_stream(lines_stream: DataFrame, out_dir: str, state_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -117,7 +116,7 @@ def count_words_stream(lines_stream: DataFrame, out_dir: str, state_dir: str, ch
         if table.applied(batch_id):
             return
         counted = words.running_word_counts(batch)
-        old = table.current(before=batch_id)
+        old = table.current(before=batch_id, of=counted)
         if old is not None:
             counted = counted.join(old.withColumnRenamed("total", "_prior"), "word", "left")
         else:
@@ -126,7 +125,7 @@ def count_words_stream(lines_stream: DataFrame, out_dir: str, state_dir: str, ch
         counted = counted.select(*WORD_OUT)
         if not committed(spark, out_batch):
             counted.write.mode("errorifexists").parquet(f"{out_batch}/attempt={uuid.uuid4().hex}")
-        totals = read_committed(spark, out_batch).groupBy("word").agg(F.max("count").alias("total"))
+        totals = read_committed(spark, out_batch, WORD_SCHEMA).groupBy("word").agg(F.max("count").alias("total"))
         table.apply(totals, batch_id)
 
     return (
@@ -140,6 +139,7 @@ def count_words_stream(lines_stream: DataFrame, out_dir: str, state_dir: str, ch
 # --- jump alerts ----------------------------------------------------------------
 
 ALERT_OUT = ["seq", "id", "vc", "prev_vc"]
+ALERT_SCHEMA = "seq bigint, id string, vc int, prev_vc int"
 
 
 def jump_alerts_stream(
@@ -163,9 +163,9 @@ def jump_alerts_stream(
         if table.applied(batch_id):
             return
         levels = batch.where(F.col("vc").isNotNull()).select(*cols)
-        old = table.current(before=batch_id)
+        old = table.current(before=batch_id, of=levels)
         if old is not None:
-            carried = old.join(levels.select("id").distinct(), "id", "left_semi").select(
+            carried = old.select(
                 F.col("last_seq").alias("seq"),
                 "id",
                 F.lit(None).cast("bigint").alias("ts"),
