@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.operators import lateness, running, transforms
+from tidemark.operators.words import running_word_counts
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 60), st.one_of(st.none(), st.integers(-5, 40))),
@@ -46,3 +47,9 @@ def test_routes_and_lateness_classes_partition_the_input(spark, rows):
     assert sum(counts.values()) == len(rows)
     classes = lateness.lateness_audit(df).groupBy("class").count().collect()
     assert sum(r["count"] for r in classes) == len(rows)
+
+
+def test_a_hot_word_counts_on_across_blocks_of_lines(spark):
+    lines = spark.createDataFrame([("f", i, "a b a") for i in range(7)] + [("g", 1, "a")], "file string, line_no int, value string")
+    found = running_word_counts(lines, block=3).where("word = 'a'").orderBy("file", "line_no", "pos").collect()
+    assert [r["count"] for r in found] == list(range(1, 16))

@@ -39,22 +39,22 @@ def top_words(lines: DataFrame, n: int = 100, text: str = "value") -> DataFrame:
     )
 
 
-def running_word_counts(lines: DataFrame, order: Sequence[str] = ("file", "line_no"), text: str = "value") -> DataFrame:
+def running_word_counts(lines: DataFrame, order: Sequence[str] = ("file", "line_no"), text: str = "value", block: int = 2000) -> DataFrame:
     """At each token occurrence, the count of its word so far in arrival order.
 
-    Arrival order is ``order`` then ``pos``.  The first column of ``order``
-    (the file) is the segment: counts per (word, file) are summed over earlier
-    files in a small table, and each (word, file) numbers its own occurrences.
-    A hot word is therefore spread over as many tasks as it has files.
+    Arrival order is ``order`` (a file and a line number) then ``pos``.  Every
+    ``block`` lines of a file number their own occurrences of a word; counts per word
+    and block are summed over earlier blocks in a small table.  So even a word on
+    every line of one large file is spread over many tasks.
     """
-    seg, *rest = list(order)
-    toks = tokens(lines, text, carry=order)
-    within = F.row_number().over(Window.partitionBy("word", seg).orderBy(*rest, "pos"))
-    part = toks.groupBy("word", seg).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("word").orderBy(seg).rowsBetween(Window.unboundedPreceding, -1))
-    prefix = part.select("word", seg, F.coalesce(before, F.lit(0)).alias("_before"))
+    file, line = order
+    toks = tokens(lines, text, carry=order).withColumn("_block", F.floor(F.col(line) / block))
+    within = F.row_number().over(Window.partitionBy("word", file, "_block").orderBy(line, "pos"))
+    part = toks.groupBy("word", file, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("word").orderBy(file, "_block").rowsBetween(Window.unboundedPreceding, -1))
+    prefix = part.select("word", file, "_block", F.coalesce(before, F.lit(0)).alias("_before"))
     return (
         toks.withColumn("_within", within)
-        .join(prefix, ["word", seg], "inner")
+        .join(prefix, ["word", file, "_block"], "inner")
         .select(*order, "pos", "word", (F.col("_before") + F.col("_within")).cast("bigint").alias("count"))
     )
