@@ -96,3 +96,20 @@ def storm_response(rainfall: DataFrame, readings: DataFrame, gap_s: int = 10, af
         F.col("peak.vc").alias("peak_vc"),
         (F.col("peak.ts") - F.col("_start")).alias("peak_after_s"),
     )
+
+
+def inventory(registrations: DataFrame, readings: DataFrame, rainfall: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Rows of each table per sensor, 0 where it has none.  Every row counts; inspections without a valid number are left out."""
+    number = F.col("sensor_no").cast("string")
+    inspected = F.when(F.col("sensor_no") >= 0, F.concat(F.lit("ws"), F.when(F.length(number) < 9, F.lpad(number, 9, "0")).otherwise(number)))
+    ids = {
+        "registrations": registrations.select("sensor_id"),
+        "readings": readings.select(F.col("id").alias("sensor_id")),
+        "rain_readings": rainfall.select(F.col("id").alias("sensor_id")),
+        "inspections": inspections.select(inspected.alias("sensor_id")),
+    }
+    counts = None
+    for name, rows in ids.items():
+        counted = rows.where("sensor_id is not null").groupBy("sensor_id").agg(F.count(F.lit(1)).alias(name))
+        counts = counted if counts is None else counts.unionByName(counted, allowMissingColumns=True)
+    return counts.groupBy("sensor_id").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ids])

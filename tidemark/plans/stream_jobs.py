@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import gateways
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import gating, ingest, late_report, running_state, state_jobs, windows
+from tidemark.streaming import gating, ingest, joins, late_report, running_state, state_jobs, windows
 from tidemark.streaming.keyed_table import read_committed
 from tidemark.streaming.runner import run_available
 
@@ -124,6 +124,15 @@ def watermarked_window_stream(spark: SparkSession, base_dir: str, run_dir: str |
     return _appended(windows.event_window_counts(readings, 10, 0), run_dir or new_run_dir(spark, "watermarked_window_stream"))
 
 
+def watermarked_window_join_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Level and rain readings of the same sensor and 5 s event-time window, joined while both arrive as streams."""
+    levels = stream_table(spark, base_dir, "readings").select("id", F.col("seq").alias("reading_seq"), F.col("ts").alias("reading_ts"), "vc")
+    rain = stream_table(spark, base_dir, "rainfall").select("id", F.col("seq").alias("rain_seq"), F.col("ts").alias("rain_ts"), "mm")
+    pairs = joins.window_join(levels, rain, "id", "reading_ts", "rain_ts", 5, 0)
+    rows = pairs.select(F.col("_lw.start").alias("window_start"), "id", "reading_seq", "rain_seq", "reading_ts", "rain_ts", "vc", "mm")
+    return _appended(rows, run_dir or new_run_dir(spark, "watermarked_window_join_stream"))
+
+
 @contextmanager
 def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
     """Keyed processors need the RocksDB state store."""
