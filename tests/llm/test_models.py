@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -168,3 +169,33 @@ def test_every_row_sees_its_follower(spark):
     docs, follow = in_ranges(spark.createDataFrame([(i, i) for i in ids], "doc_id long, tie long"), "doc_id", "tie")
     found = {r.doc_id: r.next for r in docs.withColumn("next", F.lead("doc_id").over(follow)).where("not guard").collect()}
     assert found == dict(zip(ids, ids[1:] + ids[:1], strict=True))
+
+
+def test_a_language_without_words_is_not_known(spark, prose):
+    rows = [(prose(i, 40), "mm") for i in range(5)] + [("été où ça " * 9, "zz"), (None, "aa"), ("  ", "nn")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.langs == ["mm", "zz"]
+    found = language.identify(spark.createDataFrame(rows, "text string, lang string"), model).collect()
+    assert all(r.lang_pred == r.lang for r in found if r.lang in ("mm", "zz"))
+
+
+@pytest.mark.parametrize(
+    "broken", ["<a " * 350_000, "<a b='>" * 200_000, "<a b=\"'" * 200_000, "<div>x" * 150_000 + "</p>" * 50_000, "<script" * 150_000 + ">", "<!" * 500_000]
+)
+def test_broken_pages_take_no_longer(broken):
+    start = time.perf_counter()
+    page_text.blocks(broken)
+    assert time.perf_counter() - start < 30
+
+
+def test_quotes_count_only_as_values():
+    page = "<p title=it's>First part we don't lose.</p><p title='a > b' x=\"'\">Second.</p><p>5 < 6"
+    assert [b.text for b in page_text.blocks(page)] == ["First part we don't lose.", "Second.", "5 < 6"]
+
+
+def test_drawn_labels_are_bounded_and_repeatable(spark):
+    labels = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    some = quality_classifier.some_labels(labels, most=2000)
+    assert some.count() == 2000
+    assert some.exceptAll(quality_classifier.some_labels(labels.repartition(3), most=2000)).count() == 0
+    assert quality_classifier.some_labels(labels.limit(7), most=2000).count() == 7

@@ -71,8 +71,9 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality of every document by a model that has not seen a fifth of them."""
     docs = documents(spark, base_dir)
     held_out = F.coalesce(_part(5) == 0, F.lit(False))
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
-    model = quality_classifier.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, base_dir, "labels").where(~held_out & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    some = quality_classifier.some_labels(labels)
+    model = quality_classifier.train(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"))
     scores = quality_classifier.scored(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -19,6 +19,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,7 +122,7 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit on every row that has a language; rows without one are left out."""
+    """Fit on every row that has a language; rows without one are left out, as are languages without any text."""
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("lang is not null")
     counts = rows.mapInArrow(_count, "lang string, slot int, n double").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
@@ -138,6 +139,7 @@ def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") ->
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         right, n = np.zeros(codes.shape), np.zeros(len(langs))
         for batch in small_batches(batches, "text"):
+            batch = batch.filter(pc.is_in(batch.column("lang"), pa.array(langs, pa.string())))
             own = np.searchsorted(langs, batch.column("lang").to_pylist())
             np.add.at(right, own, model.margins(batch.column("text")) * codes[own] > 0)
             np.add.at(n, own, 1)

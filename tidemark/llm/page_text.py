@@ -32,9 +32,9 @@ from tidemark.llm.words import small_batches
 
 TAGS = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)|<[!?][^>]*>""",
     re.S | re.I,
-)
+)  # quotes count only after an equals sign; nothing is read twice, so broken pages take no longer than others
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br input".split())
 VOID = set("meta link hr base source track area col embed param".split())
@@ -49,6 +49,7 @@ OTHER_NAMES = (
 OTHER = {w for name in OTHER_NAMES for w in name.split()} - {"div", "section", "ol", "list"}
 
 PATH, WORDS, SHAPE, HIDDEN = 64, 24, 5, 24
+DEEPEST = 512  # elements within one another; browsers nest no deeper either
 SAMPLE = 240
 STEPS = 500
 BATCH = 24
@@ -78,7 +79,7 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for tag in TAGS.finditer(page):
+    for tag in TAGS.finditer(page, 0, page.rfind(">") + 1):  # what follows the last tag is text
         if tag.start() > at:
             parts.append(page[at : tag.start()])
             linked += (tag.start() - at) * in_link
@@ -99,7 +100,8 @@ def blocks(page: str) -> list[Block]:
             if stack and (stack[-1][0] == "p" or (name in ALONE and stack[-1][0] == name)):
                 stack.pop()
             words = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])).lower()) if "=" in tag[4] else []
-            stack.append((name, *words))
+            if len(stack) < DEEPEST:
+                stack.append((name, *words))
     parts.append(page[at:])
     flush()
     return out

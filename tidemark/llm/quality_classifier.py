@@ -2,7 +2,8 @@
 
 A text is the set of its hashed byte n-grams, plus a few indicators of its length
 and repetition.  Each indicator counts by its log-count ratio, how much likelier it
-is in good than in bad texts.  The ratios come from every labelled row.  A linear
+is in good than in bad texts.  The ratios come from every row that it is given; to
+bound these, ``some_labels`` draws them before any text is read.  A linear
 hinge-loss model on the scaled indicators is then fitted by dual coordinate
 descent on at most ``sample`` rows, half of each label where there are enough, and
 its margins become probabilities with the help of rows that it was not fitted on.
@@ -27,6 +28,7 @@ from tidemark.llm.words import find_words, hash_words, small_batches, text_bytes
 SHAPES = 96  # length, repeated words and repeated lines, 32 steps each
 WIDTH = SLOTS + SHAPES
 SAMPLE = 6000
+LABELLED = 12_000  # labelled rows whose texts are read for training
 PENALTY = 1.0
 PASSES = 20
 BAYES_SHARE = 0.25  # weight of the plain naive Bayes direction in the final one
@@ -103,6 +105,13 @@ def _calibrate(margins: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tup
     return float(beta[0]), float(beta[1])
 
 
+def some_labels(labels: DataFrame, *, id_col: str = "doc_id", most: int = LABELLED) -> DataFrame:
+    """At most ``most`` rows of a table of labels, drawn by a hash of their id; small enough to broadcast."""
+    chance = F.pmod(F.xxhash64(id_col), F.lit(1_000_000))
+    share = 1_000_000 * 1.2 * most / max(labels.count(), 1)  # a few more than wanted, so that the limit gets few rows from each task
+    return labels.where(chance < share).orderBy(chance, id_col).limit(most)
+
+
 def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE) -> QualityModel:
     """Fit on rows with label 0 or 1; other labels are left out.  With one label only, every score is its share, smoothed."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
