@@ -15,10 +15,20 @@ from tidemark.llm.jobs import documents, tokenizer_path
 from tidemark.llm.shared import written
 
 
+def _narrow(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that none has the name of a column that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(None).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_rest"))
+
+
+def _whole(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_rest")[c].alias(c) for c in docs.columns])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the base rules and whose tokens look like running text."""
-    judged = fertility.with_fertility(docs, tokenizer_path("piece_bpe_32k.model"))
-    return judged.where("kept").select(*docs.columns)
+    judged = fertility.with_fertility(_narrow(docs), tokenizer_path("piece_bpe_32k.model"))
+    return _whole(judged.where("kept"), docs)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -29,24 +39,34 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     model = language.train(docs)
     if not model.langs:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.identify(docs, model)
-    return judged.where("lang_pred <> 'und' and not ambiguous").select(*docs.columns)
+    judged = language.identify(_narrow(docs), model)
+    return _whole(judged.where("lang_pred <> 'und' and not ambiguous"), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates, and documents without an id."""
+    """The first document of every group of near duplicates, and documents without an id.
+
+    Different texts with one id both stay if theirs is the first id of a group.
+    """
     groups = similarity_join.similarity_groups(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.union(docs.where("doc_id is null")).select(*docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; the others keep their text as it is."""
-    cut = repeated_passages.without_repeats(docs)
+    """Documents without the passages that an earlier one has; the others keep their text as it is.
+
+    ``n_chars``, if there is one, follows the text.
+    """
+    cut = repeated_passages.without_repeats(_narrow(docs))
     changed = F.col("n_removed") > 0
-    cut = cut.withColumn("n_chars", F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text"))).select(*docs.columns)
+    size = F.when(changed, F.length("kept_text").cast("long"))
+    cut = cut.select("doc_id", F.when(changed, F.col("kept_text")).otherwise(F.col("text")).alias("text"), "_rest", size.alias("_size"))
+    if "n_chars" in docs.columns:
+        size = F.coalesce(F.col("_size").cast(docs.schema["n_chars"].dataType), F.col("_rest.n_chars"))
+        cut = cut.withColumn("_rest", F.col("_rest").withField("n_chars", size))
+    return _whole(cut, docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
