@@ -18,8 +18,11 @@ are never formed:
 2. Documents outside the main group of a shingle are linked with a few members of
    it, chosen by hash, which joins most of what is left.
 3. Only documents of groups that are still different are then paired through their
-   first shingles, which every similar pair has in common, and those with enough
-   common prefix shingles are compared.  No pair that could join two groups is left out.
+   first shingles, which every similar pair has in common.  Places in the global
+   order bound what a pair can share: at its first common shingle by what both still
+   have ahead, and over whole prefixes by the common ones and the rest of the document
+   whose prefix ends first.  Texts are compared where both bounds allow the similarity,
+   so no pair that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import connected_components, written
+from tidemark.llm.shared import connected_components, plain_texts, with_small_texts, written
 from tidemark.llm.words import find_words, hash_windows, hash_words, mix, small_batches, text_bytes
 
 KNOWN_COUNTS = 200_000  # the most frequent shingles whose counts every task gets (3 MB)
@@ -120,19 +123,18 @@ def _index(batches, words, percent, known, counts):
             first, count, need, rare = prefix(sets[i], known, counts, percent)
             parts = count // SPLIT_ROWS + 1
             part = np.where(parts > 1, crc32(str(ids[i]).encode()) % parts + 1, 0)
-            core = np.arange(len(first)) <= len(first) - need  # a similar pair has a first common shingle here
-            rows.append((i, first, part, need, len(sets[i]), rare, core))
+            rows.append((i, first, part, need, len(sets[i]), rare, np.arange(len(first))))
         if rows:
             length = [len(r[1]) for r in rows]
             many = lambda k: pa.array(np.repeat([r[k] for r in rows], length), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([r[1] for r in rows]).view(np.int64)), pa.array(np.concatenate([r[2] for r in rows]), pa.int32()), batch.column("id").take(pa.array(np.repeat([r[0] for r in rows], length))), many(3), many(4), many(5), pa.array(np.concatenate([r[6] for r in rows]))],
-                names=["shingle", "part", "id", "need", "size", "rare", "core"],
+                [pa.array(np.concatenate([r[1] for r in rows]).view(np.int64)), pa.array(np.concatenate([r[2] for r in rows]), pa.int32()), batch.column("id").take(pa.array(np.repeat([r[0] for r in rows], length))), many(3), many(4), many(5), pa.array(np.concatenate([r[6] for r in rows]), pa.int32())],
+                names=["shingle", "part", "id", "need", "size", "rare", "place"],
             )
 
 
 def _compare(batches, words, percent):
-    for whole in batches:
+    for whole in plain_texts(plain_texts(batches, "text_a", 100), "text_b", 100):
         for batch in small_batches([whole], "text_a"):
             left, right = shingle_sets(batch.column("text_a"), words), shingle_sets(batch.column("text_b"), words)
             keep = []
@@ -145,9 +147,12 @@ def _compare(batches, words, percent):
 def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """The ``(a, b)`` pairs whose texts reach the similarity."""
     kind = dict(texts.dtypes)["id"]
+    pairs = written(pairs.select("a", "b"), "pairs")
+    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    texts = with_small_texts(texts, "text").join(asked, "id", "left_semi")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    joined = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
     return joined.mapInArrow(lambda batches: _compare(batches, words, percent), f"a {kind}, b {kind}")
 
 
@@ -176,22 +181,21 @@ def similarity_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     order = np.argsort(known)
     known, counts = known[order], top["n"].to_numpy(np.int64)[order]
 
-    index = rows.mapInArrow(lambda b: _index(b, words, percent, known, counts), f"shingle long, part int, id {kind}, need int, size int, rare int, core boolean")
+    index = rows.mapInArrow(lambda b: _index(b, words, percent, known, counts), f"shingle long, part int, id {kind}, need int, size int, rare int, place int")
     entry = Window.partitionBy("shingle", "part")
     index = index.withColumns({"hub": F.min(F.struct("rare", "id")).over(entry)["id"], "n": F.count(F.lit(1)).over(entry)})
     index = written(index.where("n > 1 or part > 0").drop("n"), "shared-shingles")
-    texts = written(rows.join(index.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
     to_hub = index.where("hub <> id").groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("need"))
     hubs = index.where("part > 0").select("shingle", "hub").distinct()
     hubs = hubs.join(hubs.groupBy("shingle").agg(F.min("hub").alias("top")), "shingle").where("top <> hub")
     stars = to_hub.where("n >= need").select("a", "b").union(hubs.select(F.col("top").alias("a"), F.col("hub").alias("b"))).distinct()
-    near = written(similar_pairs(stars, texts, words, percent), "hub-links")
+    near = written(similar_pairs(stars, rows, words, percent), "hub-links")
 
     def mixed_shingles(links: DataFrame) -> DataFrame:
         """Index rows of shingles with several groups: the row's group, the main one and some of its members."""
         groups = connected_components(links)
-        rows = index.join(groups, F.col("id") == F.col("node"), "left").select("shingle", "id", "need", "size", "core", F.coalesce("component", "id").alias("group"))
+        rows = index.join(groups, F.col("id") == F.col("node"), "left").select("shingle", "id", "need", "size", "place", F.coalesce("component", "id").alias("group"))
         some = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"].alias(f"member{i}") for i in range(TRIES)]
         per_group = rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), *some)
         main = per_group.groupBy("shingle").agg(F.max(F.struct("n", "group", *[f"member{i}" for i in range(TRIES)])).alias("main"), F.count(F.lit(1)).alias("groups"))
@@ -201,22 +205,23 @@ def similarity_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     mixed = mixed_shingles(near)
     tries = mixed.where("group <> main").select("id", "need", F.explode(F.array_distinct("members")).alias("member"))
     tries = tries.groupBy(F.col("id").alias("a"), F.col("member").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need"))
-    near = near.union(written(similar_pairs(tries.where("n >= need"), texts, words, percent), "member-links"))
-    core = mixed_shingles(near).where("core")
+    near = near.union(written(similar_pairs(tries.where("n >= need"), rows, words, percent), "member-links"))
+    core = mixed_shingles(near).where(f"100L * (size - place) >= {percent} * size")
     x, y = core.where("group <> main").alias("x"), core.alias("y")
     across = x.join(
         y,
         F.expr(
             f"x.shingle = y.shingle and x.group <> y.group and (y.group = y.main or x.id < y.id)"
-            f" and 100L * x.size >= {percent} * y.size and 100L * y.size >= {percent} * x.size"
+            f" and {100 + percent}L * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"
         ),
     )
     pairs = across.select(F.expr("least(x.id, y.id) a"), F.expr("greatest(x.id, y.id) b")).distinct()
-    prefixes = index.groupBy("id").agg(F.collect_set("shingle").alias("shingles"), F.first("need").alias("need"))
+    prefixes = index.groupBy("id").agg(F.collect_set("shingle").alias("shingles"), F.first("size").alias("size"), F.first("need").alias("need"))
     for side in ("a", "b"):
-        pairs = pairs.join(prefixes.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"), F.col("need").alias(f"need_{side}")), side)
-    pairs = pairs.where(F.size(F.array_intersect("of_a", "of_b")) >= F.least("need_a", "need_b"))
-    far = similar_pairs(pairs, texts, words, percent)
+        pairs = pairs.join(prefixes.select(F.col("id").alias(side), F.struct("shingles", "size", "need").alias(f"of_{side}")), side)
+    most = lambda side: F.size(F.array_intersect("of_a.shingles", "of_b.shingles")) + F.ceil(percent * F.col(f"{side}.size") / 100) - F.col(f"{side}.need")
+    pairs = pairs.where((100 + percent) * F.greatest(most("of_a"), most("of_b")) >= percent * (F.col("of_a.size") + F.col("of_b.size")))
+    far = similar_pairs(pairs, rows, words, percent)
 
     first = sets.where("n_shingles > 0").join(classes, same).select("id", "first").where("id is not null").distinct()
     links = near.union(far).union(first.where("id <> first"))
