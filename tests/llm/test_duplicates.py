@@ -73,5 +73,12 @@ def test_a_repeated_near_copy_keeps_only_its_changed_word(spark, prose):
     assert [(r.n_removed, r.kept_text) for r in found] == [(84, "changed")] * 2
 
 
+def test_columns_named_like_the_keys_of_spans_stay(spark, prose):
+    rows = [(i, prose(8, 40), "a", "b", "c") for i in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, span_id string, own_version string, _id string")
+    found = without_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.span_id, r.own_version, r._id) for r in found] == [(0, "a", "b", "c"), (40, "a", "b", "c")]
+
+
 def test_nothing_is_cut_from_nothing(nothing):
     assert without_repeats(nothing).collect() == []

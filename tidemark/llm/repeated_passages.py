@@ -149,19 +149,26 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
 
 
+def _unused(name: str, columns: list[str]) -> str:
+    """``name``, made longer until no column has it."""
+    while name.lower() in map(str.lower, columns):
+        name += "_"
+    return name
+
+
 def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 13) -> DataFrame:
     """Unbranched repeated paths: ``(id, version, start, length, source_id, source_start)``.
 
     ``length`` counts edges, so a span covers ``length + words - 1`` words from
-    word ``start`` on.  ``source_id`` is the smallest document that has them and
-    ``source_start`` their place there.  ``version`` is a hash of the text.
+    word ``start`` on.  ``source_id`` is an earlier document that has them, often the
+    smallest, and ``source_start`` their place there.  ``version`` is a hash of the text.
     """
     rows = _rows(docs, id_col, text_col).where("id is not null")
     kind = dict(rows.dtypes)["id"]
     anchors = rows.mapInArrow(lambda b: _anchors(b, words), f"id {kind}, anchor long, part int")
     same = Window.partitionBy("anchor", "part")
     anchors = anchors.withColumn("n", F.count(F.lit(1)).over(same)).where("n > 1 or part > 0")
-    anchors = anchors.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    anchors = written(anchors.groupBy("id").agg(F.collect_set("anchor").alias("anchors")), "anchors")
     found = with_small_texts(rows, "text").join(anchors, "id").select("id", "version", "text", "anchors")
     found = written(found.mapInArrow(lambda b: _edges(b, words), f"id {kind}, version int, start int, edge long, source_id {kind}, source_start int"), "edges")
 
@@ -188,9 +195,11 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     names are replaced.
     """
     spans = repeated_spans(docs, id_col=id_col, text_col=text_col, words=words)
-    spans = spans.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     kept = docs.drop("n_words", "n_removed", "kept_text", "spans")
+    key, version, own = (_unused(name, kept.columns) for name in ("span_id", "span_version", "own_version"))
+    spans = spans.groupBy(F.col("id").alias(key), F.col("version").alias(version)).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = written(spans, "spans")
     schema = kept.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
-    small = with_small_texts(kept.withColumn("_text_version", F.hash(text_col)), text_col)
-    joined = small.join(spans, (small[id_col] == F.col("_id")) & (F.col("_text_version") == F.col("_version")), "left")
+    small = with_small_texts(kept.withColumn(own, F.hash(text_col)), text_col)
+    joined = small.join(spans, (small[id_col] == spans[key]) & (small[own] == spans[version]), "left")
     return joined.select(*[small[c] for c in kept.columns], "spans").mapInArrow(lambda b: _cut(b, text_col, words), schema)
