@@ -1,4 +1,4 @@
-"""Windows, sessions, joins and top-N on the sample rows of the window and join jobs."""
+"""Windows, sessions, joins and top-N on small tables with results worked out by hand."""
 
 import datetime as dt
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.helpers import readings
 from tidemark.operators import joins, lateness, topn, windows
 
-WINDOW_LINES = "s1,1,1 s1,2,2 s1,3,3 s1,4,4 s1,5,5 s1,6,6 s1,7,7 s2,8,8 s2,9,9 s2,10,10 s3,11,11 s3,12,12"
-TOP_N = "s1,1,1 s1,2,2 s1,3,3 s1,2,2 s1,4,4 s1,3,3 s1,7,3 s1,9,3 s1,13,5 s1,15,5 s1,17,7 s1,19,7 s1,23,7 s1,25,9"
+# Made-up readings ``id,ts,level`` in arrival order.
+LINES = "dam,1,9 dam,3,4 weir,4,2 dam,6,6 dam,8,1 weir,9,5 dam,11,8 dam,14,3 weir,15,7 lock,16,10"
+TOP_LINES = "dam,1,6 dam,2,4 weir,4,6 dam,6,4 weir,8,9 dam,11,9 lock,12,6 dam,18,2 dam,3,6"
 
 
 def _sec(t: dt.datetime) -> int:
@@ -22,25 +23,25 @@ def one_window(df):
 
 
 def test_window_reduce_sum_and_first_ts(spark):
-    out = windows.window_reduce(one_window(readings(spark, WINDOW_LINES)), "id", "pt", "20 seconds")
-    assert sorted((r["id"], r["ts"], r["vc"]) for r in out.collect()) == [("s1", 1, 28), ("s2", 8, 27), ("s3", 11, 23)]
+    out = windows.window_reduce(one_window(readings(spark, LINES)), "id", "pt", "20 seconds")
+    assert sorted((r["id"], r["ts"], r["vc"]) for r in out.collect()) == [("dam", 1, 31), ("lock", 16, 10), ("weir", 4, 14)]
 
 
 def test_window_sum_text_and_counts(spark):
-    df = one_window(readings(spark, WINDOW_LINES))
+    df = one_window(readings(spark, LINES))
     text = {r["id"]: r["result"] for r in windows.window_sum_text(df, "id", "pt", "20 seconds").collect()}
-    assert text == {"s1": "28", "s2": "27", "s3": "23"}
+    assert text == {"dam": "31", "weir": "14", "lock": "10"}
     both = {r["id"]: (r["sum_vc"], r["row_count"]) for r in windows.window_sum_count(df, "id", "pt", "20 seconds").collect()}
-    assert both == {"s1": (28, 7), "s2": (27, 3), "s3": (23, 2)}
+    assert both == {"dam": (31, 6), "weir": (14, 3), "lock": (10, 1)}
     contents = {r["id"]: r["row_count"] for r in windows.window_contents(df, "id", "pt", "20 seconds").collect()}
-    assert contents == {"s1": 7, "s2": 3, "s3": 2}
+    assert contents == {"dam": 6, "weir": 3, "lock": 1}
 
 
 def test_tumbling_event_window_counts(spark):
-    df = readings(spark, WINDOW_LINES).withColumn("et", F.timestamp_seconds("ts"))
+    df = readings(spark, LINES).withColumn("et", F.timestamp_seconds("ts"))
     out = windows.window_counts(df, "id", "et", "10 seconds")
     got = sorted((r["id"], _sec(r["window_start"]), r["row_count"]) for r in out.collect())
-    assert got == [("s1", 0, 7), ("s2", 0, 2), ("s2", 10, 1), ("s3", 10, 2)]
+    assert got == [("dam", 0, 4), ("dam", 10, 2), ("lock", 10, 1), ("weir", 0, 2), ("weir", 10, 1)]
 
 
 def test_fixed_gap_sessions_touching_rows_merge(spark):
@@ -67,17 +68,16 @@ def test_sessions_stitch_across_segments(spark, segmented):
 
 
 def test_window_join_pairs_in_same_window(spark):
-    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "key string, lts long")
+    left = spark.createDataFrame([("dam", 2), ("dam", 7), ("weir", 4), ("lock", 9)], "key string, lts long")
     right = spark.createDataFrame(
-        [("a", 1, 1), ("a", 2, 2), ("b", 4, 4), ("b", 14, 14), ("c", 15, 15), ("d", 16, 16)], "key string, rts long, v int"
+        [("dam", 0, 1), ("dam", 4, 2), ("dam", 5, 3), ("weir", 5, 4), ("lock", 8, 5), ("gate", 1, 6)], "key string, rts long, v int"
     )
     out = joins.window_join(left, right, "key", "lts", "rts", 5)
     assert sorted((r["key"], r["lts"], r["rts"]) for r in out.collect()) == [
-        ("a", 1, 1),
-        ("a", 1, 2),
-        ("a", 2, 1),
-        ("a", 2, 2),
-        ("b", 3, 4),
+        ("dam", 2, 0),
+        ("dam", 2, 4),
+        ("dam", 7, 5),
+        ("lock", 9, 8),
     ]
 
 
@@ -93,30 +93,26 @@ def test_interval_join_bounds_inclusive(spark):
 
 
 def test_history_join_pairs_all(spark):
-    left = spark.createDataFrame([(1, "a1"), (1, "aa1"), (2, "a2"), (3, "a3")], "key int, a string")
-    right = spark.createDataFrame([(1, "aaa", "b"), (1, "bbb", "ccc"), (2, "dd", "dd"), (1, "ee", "e")], "key int, b string, c string")
+    left = spark.createDataFrame([(7, "north"), (7, "south"), (8, "east"), (9, "west")], "key int, a string")
+    right = spark.createDataFrame([(7, "calibrated", "ok"), (8, "cleaned", "ok"), (8, "moved", "late"), (5, "lost", "none")], "key int, b string, c string")
     out = joins.history_join(left, right, "key")
-    assert out.count() == 7
-    assert out.where("key = 1").count() == 6
+    assert out.count() == 4
+    assert out.where("key = 8").count() == 2
 
 
-def test_sliding_top_levels_sample(spark):
-    out = topn.sliding_top_levels(readings(spark, TOP_N), 10, 5, 3, 2)
+def test_sliding_top_levels_leave_out_the_late_row(spark):
+    out = topn.sliding_top_levels(readings(spark, TOP_LINES), 10, 5, 3, 2)
     got = sorted((_sec(r["window_start"]), r["rank"], r["vc"], r["count"]) for r in out.collect())
     assert got == [
-        (-5, 1, 2, 2),
-        (-5, 2, 3, 2),
-        (0, 1, 3, 4),
-        (0, 2, 2, 2),
-        (5, 1, 3, 2),
-        (5, 2, 5, 1),
-        (10, 1, 5, 2),
-        (10, 2, 7, 2),
-        (15, 1, 7, 3),
-        (15, 2, 5, 1),
-        (20, 1, 7, 1),
-        (20, 2, 9, 1),
-        (25, 1, 9, 1),
+        (-5, 1, 6, 2),
+        (-5, 2, 4, 1),
+        (0, 1, 4, 2),
+        (0, 2, 6, 2),
+        (5, 1, 9, 2),
+        (5, 2, 4, 1),
+        (10, 1, 2, 1),
+        (10, 2, 6, 1),
+        (15, 1, 2, 1),
     ]
 
 
@@ -167,13 +163,13 @@ def test_threshold_sweep_never_rises(spark, delays):
 def test_apply_per_window(spark):
     import pandas as pd
 
-    df = one_window(readings(spark, WINDOW_LINES))
+    df = one_window(readings(spark, LINES))
 
     def spread(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"id": [pdf["id"].iloc[0]], "spread": [int(pdf["vc"].max() - pdf["vc"].min())]})
 
     out = windows.apply_per_window(df, "id", "pt", "20 seconds", spread, "id string, spread int")
-    assert sorted(map(tuple, out.collect())) == [("s1", 6), ("s2", 2), ("s3", 1)]
+    assert sorted(map(tuple, out.collect())) == [("dam", 8), ("lock", 0), ("weir", 5)]
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
