@@ -37,6 +37,21 @@ def test_many_near_copies_form_one_group(spark, prose):
     assert {r.component_id for r in found} == {0}
 
 
+def test_texts_are_read_once_for_sizes_and_common_shingles(spark, prose):
+    rows = [(i, prose(i % 3, 30)) for i in range(6)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).mapInArrow(seen, "doc_id long, text string")
+    groups = similarity_groups(docs)
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(i, i % 3) for i in range(6)}
+    assert reads.value == 2 * len(rows)  # once for sizes and common shingles, once for the index; copies need no comparison
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 160)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -63,33 +63,31 @@ def set_key(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _describe(batches, words):
-    for batch in small_batches(batches, "text"):
-        sets = list(shingle_sets(batch.column("text"), words))
-        keys = [set_key(s) if len(s) else (0, 0) for s in sets]
-        yield pa.record_batch(
-            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64())],
-            names=["id", "n_shingles", "key_a", "key_b"],
-        )
-
+    """A row for each document, and one for each shingle found in several documents of a block, with their number."""
+    columns = {"id": None, "n_shingles": pa.int64(), "key_a": pa.int64(), "key_b": pa.int64(), "shingle": pa.int64(), "n": pa.int64()}
 
-def _repeated(batches, words):
-    """Shingles found in several documents of a block, with their number."""
+    def rows(length, **given):
+        return pa.record_batch([given[c] if c in given else pa.nulls(length, kind) for c, kind in columns.items()], names=list(columns))
 
-    def counted(sets):
+    def repeated(sets):
         values, counts = np.unique(np.concatenate(sets), return_counts=True)
         more = counts > 1
-        return pa.record_batch([pa.array(values[more].view(np.int64)), pa.array(counts[more], pa.int64())], names=["shingle", "n"])
+        return rows(int(more.sum()), shingle=pa.array(values[more].view(np.int64)), n=pa.array(counts[more], pa.int64()))
 
     held, size = [], 0
     for batch in small_batches(batches, "text"):
-        for s in shingle_sets(batch.column("text"), words):
-            held.append(s)
-            size += len(s)
+        columns["id"] = batch.schema.field("id").type
+        sets = list(shingle_sets(batch.column("text"), words))
+        keys = [set_key(s) if len(s) else (0, 0) for s in sets]
+        key_a, key_b = (pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1))
+        yield rows(len(sets), id=batch.column("id"), n_shingles=pa.array([len(s) for s in sets], pa.int64()), key_a=key_a, key_b=key_b)
+        held += sets
+        size += sum(map(len, sets))
         if size > COUNT_BLOCK:
-            yield counted(held)
+            yield repeated(held)
             held, size = [], 0
     if held:
-        yield counted(held)
+        yield repeated(held)
 
 
 def prefix(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int, int]:
@@ -168,14 +166,14 @@ def similarity_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    sets = rows.mapInArrow(lambda b: _describe(b, words), f"id {kind}, n_shingles long, key_a long, key_b long")
-    sets = written(sets, "shingle-sets")
+    found = rows.mapInArrow(lambda b: _describe(b, words), f"id {kind}, n_shingles long, key_a long, key_b long, shingle long, n long")
+    found = written(found, "shingle-sets")
     same = ["n_shingles", "key_a", "key_b"]
+    sets = found.where("n_shingles is not null").select("id", *same)
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
 
     top = (
-        rows.mapInArrow(lambda b: _repeated(b, words), "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(KNOWN_COUNTS).toPandas()
+        found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(KNOWN_COUNTS).toPandas()
     )
     known = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
@@ -192,21 +190,26 @@ def similarity_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     stars = to_hub.where("n >= need").select("a", "b").union(hubs.select(F.col("top").alias("a"), F.col("hub").alias("b"))).distinct()
     near = written(similar_pairs(stars, rows, words, percent), "hub-links")
 
-    def mixed_shingles(links: DataFrame) -> DataFrame:
-        """Index rows of shingles with several groups: the row's group, the main one and some of its members."""
+    def mixed_shingles(entries: DataFrame, links: DataFrame) -> DataFrame:
+        """Entries of shingles with several groups: the row's group, the main one and some of its members.
+
+        All steps follow one shuffle by shingle.
+        """
         groups = connected_components(links)
-        rows = index.join(groups, F.col("id") == F.col("node"), "left").select("shingle", "id", "need", "size", "place", F.coalesce("component", "id").alias("group"))
+        rows = entries.join(groups, F.col("id") == F.col("node"), "left").select("shingle", "id", "need", "size", "place", F.coalesce("component", "id").alias("group"))
+        rows = rows.repartition("shingle")
         some = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"].alias(f"member{i}") for i in range(TRIES)]
         per_group = rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), *some)
         main = per_group.groupBy("shingle").agg(F.max(F.struct("n", "group", *[f"member{i}" for i in range(TRIES)])).alias("main"), F.count(F.lit(1)).alias("groups"))
         main = main.where("groups > 1").select("shingle", F.col("main.group").alias("main"), F.array(*[f"main.member{i}" for i in range(TRIES)]).alias("members"))
         return written(rows.join(main, "shingle"), "mixed-shingles")
 
-    mixed = mixed_shingles(near)
+    mixed = mixed_shingles(index, near)
     tries = mixed.where("group <> main").select("id", "need", F.explode(F.array_distinct("members")).alias("member"))
     tries = tries.groupBy(F.col("id").alias("a"), F.col("member").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need"))
     near = near.union(written(similar_pairs(tries.where("n >= need"), rows, words, percent), "member-links"))
-    core = mixed_shingles(near).where(f"100L * (size - place) >= {percent} * size")
+    # groups only grow together, so shingles of one group need no second look
+    core = mixed_shingles(mixed.where(f"100L * (size - place) >= {percent} * size"), near)
     x, y = core.where("group <> main").alias("x"), core.alias("y")
     across = x.join(
         y,
