@@ -33,6 +33,12 @@ def test_near_words_are_all_pairs_one_letter_apart(spark, words):
     assert all(words[r.a] == r.a_n and words[r.b] == r.b_n for r in pairs)
 
 
+def test_word_tables_are_not_broadcast(spark, words):
+    pairs = near_words(spark.createDataFrame(list(words.items()), "word string, n long"))
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spelling_groups_match_a_plain_search(spark, words):
     rng = random.Random(4)
     text = [w if rng.random() < 0.8 else w.upper() for w, n in words.items() for _ in range(n)]

@@ -14,6 +14,9 @@ most two places when one letter is edited:
 Words that share a signature are joined and their edit distance is worked out.  Hot
 signatures are split by Spark like any skewed join.  A similar pair shares exactly one
 signature, so it comes out once.
+
+Word tables look small as files but are many times larger in memory, so they are
+joined by merging and never broadcast through Spark's driver.
 """
 
 from __future__ import annotations
@@ -100,7 +103,7 @@ def near_words(words: DataFrame) -> DataFrame:
     a = rows.where(F.col("role") != _LONGER).select("signature", "role", F.col("word").alias("a"), F.col("n").alias("a_n"))
     b = rows.where(F.col("role") != _SHORTER).select("signature", F.col("role").alias("b_role"), F.col("word").alias("b"), F.col("n").alias("b_n"))
     roles = ((F.col("role") == _SHORTER) & (F.col("b_role") == _LONGER)) | ((F.col("role") == _EQUAL) & (F.col("b_role") == _EQUAL) & (F.col("a") < F.col("b")))
-    return a.join(b, "signature").where(roles & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n")
+    return a.join(b.hint("merge"), "signature").where(roles & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n")
 
 
 def with_roots(forms: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def with_roots(forms: DataFrame) -> DataFrame:
     roots = written(forms.select("word", F.coalesce("form", "word").alias("root"), F.col("form").isNotNull().alias("moved")), "roots")
     while not roots.where("moved").isEmpty():
         onward = roots.where("root <> word").select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        moved = roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
         roots = written(moved, "roots")
     return roots.select("word", "root")
 
@@ -137,7 +140,7 @@ def spelling_groups(docs: DataFrame, *, text_col: str = "text", min_length: int
     first = F.min(F.struct((-F.col("other_n")).alias("less"), "other"))  # the most frequent; of several the first
     best = links.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), first.alias("first"))
     is_form = -F.col("first.less") >= ratio * F.col("n")
-    forms = words.join(best, "word", "left").select(
+    forms = words.join(best.hint("merge"), "word", "left").select(
         "word",
         F.when(is_form, F.col("first.other")).alias("form"),
         "n",
@@ -145,4 +148,4 @@ def spelling_groups(docs: DataFrame, *, text_col: str = "text", min_length: int
         F.when(is_form, -F.col("first.less")).alias("form_n"),
     )
     forms = written(forms, "forms")
-    return forms.join(with_roots(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.join(with_roots(forms).hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")
