@@ -127,6 +127,14 @@ def test_placements_keep_rows(spark):
     assert {r["partition"]: r["n"] for r in copies.groupBy("partition").agg(F.count("*").alias("n")).collect()} == {0: 6, 1: 6}
 
 
+def test_rebalance_shuffles_neighbours_together(spark):
+    df = spark.range(4000, numPartitions=2).select((F.col("id") * 7919 % 4000).alias("seq"), F.create_map(F.lit("k"), "id").alias("tags"))
+    placed = layout.rebalance(df, 4).select("seq", "partition").collect()
+    parts = [[r["seq"] for r in placed if r["partition"] == p] for p in range(4)]
+    assert [len(p) for p in parts] == [1000] * 4
+    assert all(sum(a > b for a, b in zip(p, p[1:], strict=False)) <= 1 for p in parts)  # one ascending run from each task
+
+
 def test_partition_tag_is_physical(spark):
     df = spark.range(200).withColumn("id", F.col("id") % 7)
     tagged = layout.by_key(df, "id", partitions=4)

@@ -35,8 +35,15 @@ def random_spread(df: DataFrame, partitions: int, seed_cols: list[str], seed: in
 
 
 def rebalance(df: DataFrame, partitions: int) -> DataFrame:
-    """Round-robin into partitions of equal size."""
-    return _tag(df.repartition(partitions))
+    """Deal rows in turn into partitions of equal size.
+
+    Each task sorts its rows first, by text columns before others, so a retried task
+    deals them the same way, and neighbours that look alike make the shuffle small.
+    """
+    fields = sorted((f for f in df.schema if "map<" not in f.dataType.simpleString()), key=lambda f: f.dataType.typeName() != "string")
+    ordered = df.sortWithinPartitions(*[F.col(f"`{f.name}`") for f in fields])
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(partitions)).cast("int")
+    return _tag(ordered.withColumn("_turn", turn).repartitionById(partitions, F.col("_turn")).drop("_turn"))
 
 
 def compact(df: DataFrame, partitions: int) -> DataFrame:
