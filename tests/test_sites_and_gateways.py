@@ -13,6 +13,7 @@ from tidemark.operators.runs import number_runs, waves
 from tidemark.operators.sites import inspection_followups, site_daily_levels, storm_response
 from tidemark.plans import stream_jobs
 from tidemark.sources.tables import READINGS_SCHEMA, TOPIC_RECORDS_SCHEMA
+from tidemark.streaming import gating
 
 DAY = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -157,3 +158,16 @@ def test_gate_gives_the_same_readings_however_the_streams_are_cut(spark, tmp_pat
         spark.createDataFrame(messages, TOPIC_RECORDS_SCHEMA).coalesce(1).write.mode("append").parquet(str(base / "topic_records.parquet"))
         found = stream_jobs.gateway_gated_readings(spark, str(base), run).collect()
     assert sorted((r.seq, r.status_at.astimezone(timezone.utc).timestamp()) for r in found) == want
+
+
+def test_waiting_readings_are_kept_in_blocks(spark, tmp_path):
+    """Without messages all readings wait, and the state has one entry per part of a feed, not one per reading."""
+    base, run = tmp_path / "in", str(tmp_path / "run")
+    readings = [(i, f"s{i % 5}", i, 3, at(i), i % 2) for i in range(2000)] + [(2000, "s0", 1, 3, None, 0), (2001, "s0", 1, 3, at(5), None)]
+    spark.createDataFrame(readings, READINGS_SCHEMA).coalesce(1).write.parquet(str(base / "readings.parquet"))
+    spark.createDataFrame([], TOPIC_RECORDS_SCHEMA).coalesce(1).write.parquet(str(base / "topic_records.parquet"))
+    assert stream_jobs.gateway_gated_readings(spark, str(base), run).count() == 0
+    state = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{run}/checkpoint")
+    assert state.count() <= 9
+    held = gating.gate_output(spark, run, gating.HELD).collect()
+    assert sorted((r.seq, r.id, r.ts, r.vc, r.feed) for r in held) == [(*r[:4], r[5]) for r in readings]
