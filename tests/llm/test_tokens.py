@@ -4,12 +4,15 @@ import zlib
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.packing import OpenWindows, packed_sequences
 from tidemark.llm.pieces import PieceModel, decoded, encoded
 from tidemark.llm.token_edits import TokenTree, edited_counts, token_counter
+from tidemark.llm.word_codes import WordCodes
+from tidemark.llm.words import find_words, hash_words, text_bytes
 
 
 def test_pieces_cover_every_id_without_gaps(corpus, nothing, vocabularies):
@@ -44,6 +47,18 @@ def test_tightest_window_is_chosen():
         room[number] -= length
 
 
+def test_new_words_are_encoded_in_small_blocks():
+    sizes = []
+    codes = WordCodes(lambda words: sizes.append(len(words)) or [[int(w)] * (int(w) % 3) for w in words])
+    for first in (0, 3_000):
+        numbers = list(range(first, first + 7_000)) + [first, 5]
+        data, at = text_bytes(pa.array([" ".join(map(str, numbers))]))
+        starts, ends, _ = find_words(data, at)
+        begin, length = codes.look_up(data, starts, ends, hash_words(data, starts, ends))
+        assert [codes.ids[a : a + n].tolist() for a, n in zip(begin, length, strict=True)] == [[n] * (n % 3) for n in numbers]
+    assert sum(sizes) == 10_000 and max(sizes) <= 2_000
+
+
 def test_pieces_match_the_library(corpus, nothing, vocabularies):
     from sentencepiece import SentencePieceProcessor
 

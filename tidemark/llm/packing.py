@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.word_codes import WordCodes, spans_to_places
 from tidemark.llm.words import find_words, hash_words, small_batches, text_bytes
 
+BATCH_BYTES = 1 << 20  # text encoded at a time; the arrays for it take some twenty times as much
+
 
 @lru_cache(maxsize=4)
 def _codes(tokenizer_file: str) -> WordCodes:
@@ -45,7 +47,7 @@ def token_ids(texts: pa.Array, codes: WordCodes) -> Iterator[np.ndarray]:
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
     codes = _codes(tokenizer_file)
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", BATCH_BYTES):
         rows = []
         for i, ids in enumerate(token_ids(batch.column("text"), codes)):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")

@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+ENCODE_WORDS = 2_000  # words given to a tokenizer at once; what it returns for each takes about a kilobyte
+
 
 def spans_to_places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places ``start, start + 1, ...`` of every span, one span after the other."""
@@ -34,18 +36,22 @@ class WordCodes:
         words, first, number = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.ids) > self.limit:
             self.clear()
-        new = ~np.isin(words, self.known, assume_unique=True)
+        place = np.searchsorted(self.known, words)
+        new = np.append(self.known, np.uint64(0))[place] != words
+        new |= place == len(self.known)
         if new.any():
             at = first[new]
-            found = self.encode([data[a:b].tobytes() for a, b in zip(starts[at], ends[at], strict=True)])
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            flat, lengths = [self.ids], []
+            for low in range(0, len(at), ENCODE_WORDS):
+                part = at[low : low + ENCODE_WORDS]
+                found = self.encode([data[a:b].tobytes() for a, b in zip(starts[part], ends[part], strict=True)])
+                lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+                flat.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths[-1].sum())))
+            lengths = np.concatenate(lengths)
             begin = np.cumsum(lengths) - lengths + len(self.ids)
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-            known = np.concatenate([self.known, words[new]])
-            order = np.argsort(known)
-            self.known = known[order]
-            self.starts = np.concatenate([self.starts, begin])[order]
-            self.lengths = np.concatenate([self.lengths, lengths])[order]
-            self.ids = np.concatenate([self.ids, flat])
+            self.known, self.starts, self.lengths = (
+                np.insert(old, place[new], more) for old, more in ((self.known, words[new]), (self.starts, begin), (self.lengths, lengths))
+            )
+            self.ids = np.concatenate(flat)
         place = np.searchsorted(self.known, words)[number]
         return self.starts[place], self.lengths[place]
