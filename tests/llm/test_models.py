@@ -2,15 +2,18 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, page_text, quality_classifier, spot_signatures
-from tidemark.llm.fertility import with_fertility
+from tidemark.llm.fertility import _measure, with_fertility
+from tidemark.llm.repeated_passages import _anchors
 from tidemark.llm.spot_signatures import fingerprint, in_ranges, with_likeness, with_signatures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -29,6 +32,23 @@ def test_base_counts_match_a_plain_count(corpus, nothing, vocabularies):
     assert with_fertility(nothing, file).collect() == []
 
 
+def test_large_batches_are_measured_in_little_memory(prose, vocabularies):
+    # Made-up text: 4 MB of a few repeated sentences.
+    text = prose(1, 400)
+    batch = pa.record_batch({"text": pa.array([text] * ((4 << 20) // len(text)))})
+    measures = {
+        "fertility": (lambda: _measure(iter([batch]), os.path.join(vocabularies, "piece_bpe_32k.model"), "text", ["text"]), 100),
+        "anchors": (lambda: _anchors(iter([batch.append_column("id", pa.array(range(batch.num_rows)))]), 13), 50),
+    }
+    for name, (measure, most_mb) in measures.items():
+        list(measure())  # loads what is kept between batches
+        tracemalloc.start()
+        rows = sum(1 for _ in measure())
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+        tracemalloc.stop()
+        assert rows and peak < most_mb, (name, peak)
+
+
 def test_noise_is_told_from_text(spark, vocabularies):
     # Made-up noise: symbols after every word.
     text = "When spring came, farmers opened both gates and let melted snow run through narrow channels toward fields that had been dry since late autumn. " + "Nobody expected floods."

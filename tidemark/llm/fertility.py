@@ -25,6 +25,7 @@ from tidemark.llm.words import find_words, hash_windows, hash_words, mix, small_
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WORDS = 8
 ENTROPY_TOKENS = 128
+BATCH_BYTES = 1 << 20  # text measured at a time; the arrays for it take some forty times as much
 
 #: Script by first byte of a UTF-8 letter: ASCII letters and U+00C0-U+024F, U+0370-U+03FF,
 #: U+0400-U+052F, U+0590-U+06FF, U+3040-U+9FFF, U+AC00-U+D7AF.
@@ -121,7 +122,7 @@ def token_entropy(ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 def _measure(batches: Iterator[pa.RecordBatch], model_file: str, text_col: str, others: list[str]) -> Iterator[pa.RecordBatch]:
     codes, is_byte = _codes(model_file)
-    for batch in small_batches(batches, text_col):
+    for batch in small_batches(batches, text_col, BATCH_BYTES):
         data, at = text_bytes(batch.column(text_col))
         starts, ends, rows = find_words(data, at)
         hashes = hash_words(data, starts, ends)

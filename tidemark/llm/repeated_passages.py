@@ -32,6 +32,7 @@ from tidemark.llm.words import find_words, hash_windows, hash_words, small_batch
 
 ANCHOR_WORDS = 6
 BLOCK_BYTES = 16 << 20  # text that one task compares at a time
+PART_BYTES = 1 << 20  # text of it whose runs are hashed at a time; the arrays for it take some twenty times as much
 SPREAD = 1000  # partitions over which decided rows of one anchor are spread
 
 
@@ -60,21 +61,26 @@ def edges(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return row[inside], inside - rows[row[inside]], hash_windows(hashes, words)[inside], anchors[inside]
 
 
+def _changes(row: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both without the places where neither differs from the place before."""
+    new = np.ones(len(row), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+    return row[new], anchor[new]
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Each document's anchors; ``part`` is 0 where other blocks must be asked and above where it is known to repeat."""
     for batch in small_batches(batches, "text", BLOCK_BYTES):
-        row, _, _, anchor = edges(batch.column("text"), words)
+        found, before = [], 0
+        for part in small_batches([batch], "text", PART_BYTES):
+            row, _, _, anchor = edges(part.column("text"), words)
+            found.append(_changes(row + before, anchor))
+            before += part.num_rows
+        row, anchor = map(np.concatenate, zip(*found, strict=True))
         if not len(row):
             continue
-        new = np.ones(len(row), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
-        row, anchor = row[new], anchor[new]
         order = np.lexsort((row, anchor))
-        row, anchor = row[order], anchor[order]
-        new[: len(row)] = True
-        new = new[: len(row)]
-        new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
-        row, anchor = row[new], anchor[new]
+        row, anchor = _changes(row[order], anchor[order])
         first = np.ones(len(row), bool)
         first[1:] = anchor[1:] != anchor[:-1]
         more = ~first
@@ -103,12 +109,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _edges(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Edges with a repeated anchor: those that a smaller document of the block has, with their source, and for the others their hash."""
     for batch in _blocks(plain_texts(batches, "text")):
-        row, start, edge, anchor = edges(batch.column("text"), words)
         lists = batch.column("anchors")
         shared = np.unique(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-        place = np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)
-        chosen = shared[place] == anchor
-        row, start, edge = row[chosen], start[chosen], edge[chosen]
+        found, before = [], 0
+        for part in small_batches([batch], "text", PART_BYTES):
+            row, start, edge, anchor = edges(part.column("text"), words)
+            place = np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)
+            chosen = shared[place] == anchor
+            found.append((row[chosen] + before, start[chosen], edge[chosen]))
+            before += part.num_rows
+        row, start, edge = map(np.concatenate, zip(*found, strict=True))
         if not len(row):
             continue
         rank = pc.rank(batch.column("id"), tiebreaker="dense").to_numpy().astype(np.int64)[row]

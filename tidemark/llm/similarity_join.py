@@ -70,9 +70,12 @@ def _describe(batches, words):
         return pa.record_batch([given[c] if c in given else pa.nulls(length, kind) for c, kind in columns.items()], names=list(columns))
 
     def repeated(sets):
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        more = counts > 1
-        return rows(int(more.sum()), shingle=pa.array(values[more].view(np.int64)), n=pa.array(counts[more], pa.int64()))
+        values = np.concatenate(sets)
+        sets.clear()
+        values.sort()
+        edges = np.flatnonzero(np.diff((values[1:] == values[:-1]).astype(np.int8), prepend=0, append=0))
+        begins, ends = edges[::2], edges[1::2]  # of runs of equal shingles
+        return rows(len(begins), shingle=pa.array(values[begins].view(np.int64)), n=pa.array(ends - begins + 1, pa.int64()))
 
     held, size = [], 0
     for batch in small_batches(batches, "text"):
@@ -85,7 +88,7 @@ def _describe(batches, words):
         size += sum(map(len, sets))
         if size > COUNT_BLOCK:
             yield repeated(held)
-            held, size = [], 0
+            size = 0
     if held:
         yield repeated(held)
 
