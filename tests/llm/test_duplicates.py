@@ -2,7 +2,7 @@ import re
 from itertools import combinations
 
 from tidemark.llm.repeated_passages import repeated_spans, without_repeats
-from tidemark.llm.shared import connected_components
+from tidemark.llm.shared import connected_components, likely_rows
 from tidemark.llm.similarity_join import similarity_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -13,6 +13,16 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_only_texts_in_question_are_moved(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id", "'some text' text").union(spark.sql("select null, 'no id'"))
+    ids = rows.where("id % 7 = 0").select("id")
+    found = {r.id for r in likely_rows(rows, "id", ids).collect()}
+    assert found >= {r.id for r in ids.collect()} and len(found) < 900
+    named = rows.selectExpr("string(id) name", "text")
+    assert "5" in {r.name for r in likely_rows(named, "name", named.where("name = '5'").select("name")).collect()}
+    assert likely_rows(rows, "id", ids.limit(0)).collect() == []
+
+
 def test_groups_match_all_pairs(corpus):
     rows = [(r.doc_id, shingles(r.text)) for r in corpus.collect()]
     group = {i: i for i, _ in rows if i is not None}

@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import connected_components, plain_texts, with_small_texts, written
+from tidemark.llm.shared import connected_components, likely_rows, plain_texts, with_small_texts, written
 from tidemark.llm.words import find_words, hash_windows, hash_words, mix, small_batches, text_bytes
 
 KNOWN_COUNTS = 200_000  # the most frequent shingles whose counts every task gets (3 MB)
@@ -149,8 +149,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int = 5, percent: i
     """The ``(a, b)`` pairs whose texts reach the similarity."""
     kind = dict(texts.dtypes)["id"]
     pairs = written(pairs.select("a", "b"), "pairs")
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = with_small_texts(texts, "text").join(asked, "id", "left_semi")
+    texts = with_small_texts(likely_rows(texts, "id", pairs.select("a").union(pairs.select("b"))), "text")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
@@ -202,7 +201,8 @@ def similarity_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         rows = entries.join(groups, F.col("id") == F.col("node"), "left").select("shingle", "id", "need", "size", "place", F.coalesce("component", "id").alias("group"))
         rows = rows.repartition("shingle")
         some = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"].alias(f"member{i}") for i in range(TRIES)]
-        per_group = rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), *some)
+        all_rows = F.expr("count(need, size, place)")  # none is null; asking for them lets this and the join below share one shuffle
+        per_group = rows.groupBy("shingle", "group").agg(all_rows.alias("n"), *some)
         main = per_group.groupBy("shingle").agg(F.max(F.struct("n", "group", *[f"member{i}" for i in range(TRIES)])).alias("main"), F.count(F.lit(1)).alias("groups"))
         main = main.where("groups > 1").select("shingle", F.col("main.group").alias("main"), F.array(*[f"main.member{i}" for i in range(TRIES)]).alias("members"))
         return written(rows.join(main, "shingle"), "mixed-shingles")
