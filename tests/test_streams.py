@@ -379,6 +379,28 @@ def test_late_window_report_replay_after_partial_batch(spark, workdir, monkeypat
     assert sorted(map(tuple, late_report.emissions(spark, f"{root}/out").collect())) == clean
 
 
+def test_late_window_report_writes_classes_side_by_side(spark, workdir, monkeypatch):
+    """Otherwise each task sorts all its readings by class, only to write them."""
+    import datetime as dt
+
+    from pyspark.sql import DataFrameWriter
+
+    from tidemark.streaming import late_report
+
+    setting, partition_by, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.partitionBy, {}
+
+    def recorded(writer, *cols):
+        seen[cols] = int(spark.conf.get(setting))
+        return partition_by(writer, *cols)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recorded)
+    before, at = spark.conf.get(setting), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, "k", ts, None if i else 1, at, 0) for i, ts in enumerate([1, 12, 6, 15, 3])]
+    late_report.process_batch(spark.createDataFrame(rows, READINGS_SCHEMA), 0, str(workdir / "out"), str(workdir / "state"))
+    assert seen[("_class",)] >= 3 and spark.conf.get(setting) == before
+    assert [r["seq"] for r in late_report.late_rows(spark, str(workdir / "out"), ["seq"]).collect()] == [4]
+
+
 def test_event_timers_fire_once_per_key(spark, workdir):
     import datetime as dt
 

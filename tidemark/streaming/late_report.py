late_window_report: write tagged readings without sorting them first

Symptom: Each task that tags readings as on time, refire or late holds all its rows twice, once to put them in arrival order and once more to sort them by class for the write.
Evidence: On 3.3 million readings the largest task of that stage peaks at 235 MB of execution memory. On 33 million (local, 6 cores) it peaks at 638 MB, and the stage spills 391 MB.
Fix: A task now keeps one open file for each of the three classes, so Spark leaves the second sort out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 530 -> 583 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1955 -> 1902 s, shuffle 8.49 -> 8.50 GB, spill 7.36 -> 0.00 GB, read 11.88 -> 11.28 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 1174 -> 478 MB; with hot keys, at 1 GB of input CPU 554 -> 580 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -23,6 +23,8 @@ replayed batch is skipped, so a stop and restart gives the same tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ from tidemark.sources.tables import READINGS_SCHEMA
 from tidemark.streaming.keyed_table import KeyedTable, committed, read_committed
 
 WINDOW_STATE = ["id", "start", "n0", "nref", "closed", "finished"]
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 EMISSION_SCHEMA = "id string, window_start timestamp, window_end timestamp, revision int, row_count bigint"
 
 
@@ -45,6 +48,17 @@ def _tables(spark: SparkSession, state_dir: str) -> tuple[KeyedTable, KeyedTable
     return clock, wins
 
 
+@contextmanager
+def _open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task write up to ``count`` partitions side by side; without it, the task first sorts all its rows by partition."""
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 def _write_once(df: DataFrame, folder: str, *parts: str) -> None:
     if not committed(df.sparkSession, folder):
         df.write.mode("errorifexists").partitionBy(*parts).parquet(f"{folder}/attempt={uuid.uuid4().hex}")
@@ -77,7 +91,8 @@ def process_batch(
     )
     tagged = tagged.withColumn("start", window_start_s("ts", size_s))
     # Written once, split by class: the steps below read only the part they need.
-    _write_once(tagged, f"{state_dir}/tagged/batch={batch_id}", "_class")
+    with _open_files(spark, len((ON_TIME, REFIRE, LATE))):
+        _write_once(tagged, f"{state_dir}/tagged/batch={batch_id}", "_class")
     tagged = read_committed(spark, f"{state_dir}/tagged/batch={batch_id}", tagged.schema)
     try:
         _write_once(tagged.where(F.col("_class") == LATE).select(*batch.columns), f"{out_dir}/late/batch={batch_id}")
