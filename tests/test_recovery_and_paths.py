@@ -1,12 +1,13 @@
 import os
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_reading
 from tidemark.functions.text import split_drop_trailing
-from tidemark.operators.scan import bucketize, order_splits
+from tidemark.operators.scan import bucketize, global_running_max, order_splits
 from tidemark.plans import stream_jobs
 from tidemark.sources.tables import READINGS_SCHEMA
 from tidemark.streaming.runner import run_available
@@ -44,6 +45,21 @@ def test_bucket_edges_follow_uneven_values(spark):
     assert len(sizes) >= 8 and max(sizes) <= 1_400
 
 
+def test_segments_of_a_scan_over_all_rows_follow_the_shuffle_partitions(spark):
+    setting, rows = "spark.sql.shuffle.partitions", spark.range(0, 20_000, 1, 4).select(F.col("id").alias("seq"), (F.col("id") * 7 % 20_011).alias("ts"))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 40)
+    try:
+        scanned = global_running_max(rows, {"newest": "ts"}, keep_segments=True).collect()
+    finally:
+        spark.conf.set(setting, before)
+    newest = 0
+    for r in sorted(scanned):
+        newest = max(newest, r["ts"])
+        assert r["newest"] == newest
+    assert max(Counter(r["_seg"] for r in scanned).values()) < 20_000 / 100
+
+
 @pytest.mark.parametrize(("line", "reason"), [("s1,1,2,\r", None), ("s1,1,\r", "bad_vc"), ("s1,1,,", "too_few_fields")])
 def test_only_commas_at_the_very_end_are_dropped(spark, line, reason):
     assert spark.createDataFrame([(line,)], "value string").select(parse_reading("value").alias("r")).first()["r"]["reason"] == reason

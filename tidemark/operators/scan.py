late_window_report: cut the arrival-order scan into segments that follow the data

Symptom: The scan that finds the newest event time at each reading spills to disk once there are many readings.
Evidence: The number of segments followed the cores, not the data: 33 million readings (local, 6 cores, 59 shuffle partitions) fell into 24 segments, the largest task read 2.8 million rows, and the stage spilled 391 MB.
Fix: A scan over all rows now has at least 8 segments for each shuffle partition, so segments stay small and partitions get more even shares. All jobs with a watermark over all readings use this scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 530 -> 583 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1955 -> 1902 s, shuffle 8.49 -> 8.50 GB, spill 7.36 -> 0.00 GB, read 11.88 -> 11.28 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 1174 -> 478 MB; with hot keys, at 1 GB of input CPU 554 -> 580 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -38,6 +38,7 @@ SEG = "_seg"
 HEAVY = "_heavy"
 
 
+SEGMENTS_PER_PARTITION = 8  # of an input without keys
 SKETCHES = 64  # sketches that reach the driver; each covers a share of the input's partitions
 
 
@@ -103,14 +104,18 @@ def with_segments(
 ) -> DataFrame:
     """Add ``_seg`` (segment number, ascending with ``order`` within a key) and ``_heavy``.
 
-    With no keys the whole input is one ordered sequence and every row is heavy.
+    With no keys the whole input is one ordered sequence and every row is heavy.  Its
+    segments follow the number of shuffle partitions, which is set by the size of the
+    data: a segment then stays small when data grows, and partitions get even shares.
     """
     spark = df.sparkSession
     share_factor = int(spark.conf.get("tidemark.scan.shareFactor", None) or share_factor)
     fair = share_factor * parallelism(spark)
-    n_buckets = buckets or int(spark.conf.get("tidemark.scan.buckets", None) or fair)
+    wanted = buckets or int(spark.conf.get("tidemark.scan.buckets", None) or 0)
     if not keys:
+        n_buckets = wanted or max(fair, SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
         return bucketize(df, order, order_splits(df, order, n_buckets)).withColumn(HEAVY, F.lit(True))
+    n_buckets = wanted or fair
     heavy, splits = frequent_keys_and_splits(df, keys, order, max(fair, n_buckets))
     if not heavy:
         return df.withColumn(HEAVY, F.lit(False)).withColumn(SEG, F.lit(0))
