@@ -12,8 +12,9 @@ from tidemark.operators.intervals import interval_extremes, interval_totals
 from tidemark.operators.runs import number_runs, waves
 from tidemark.operators.sites import inspection_followups, site_daily_levels, storm_response
 from tidemark.plans import stream_jobs
-from tidemark.sources.tables import READINGS_SCHEMA, TOPIC_RECORDS_SCHEMA
+from tidemark.sources.tables import READINGS_SCHEMA, TOPIC_RECORDS_SCHEMA, stream_table
 from tidemark.streaming import gating
+from tidemark.streaming.runner import run_available
 
 DAY = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -171,6 +172,21 @@ def test_gate_gives_the_same_readings_however_the_streams_are_cut(spark, tmp_pat
     assert sorted((r.seq, r.status_at.astimezone(timezone.utc).timestamp()) for r in found) == want
 
 
+def test_readings_wait_for_the_slowest_lane_of_messages(spark, tmp_path):
+    """Messages are read once for all lanes, and each lane still has a watermark of its own."""
+    base, run = tmp_path / "in", str(tmp_path / "run")
+    readings = [(i, "s", i, 3, at(i), 0) for i in range(100)]
+    told = [record(partition, i, t, f"gw00 {status}") for i, (partition, t, status) in enumerate([(0, 90, "up"), (1, 10, "up"), (1, 50, "down")])]
+    told += [("gateway-status", 0, 9, at(95), None, b"not a message")]
+    spark.createDataFrame(readings, READINGS_SCHEMA).coalesce(1).write.parquet(str(base / "readings.parquet"))
+    spark.createDataFrame(told, TOPIC_RECORDS_SCHEMA).coalesce(1).write.parquet(str(base / "topic_records.parquet"))
+    arriving, messages = stream_table(spark, str(base), "readings"), status_messages(stream_table(spark, str(base), "topic_records"))
+    query = run_available(gating.start_gate(arriving, messages, run, 2))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(readings) + len(told)
+    decided = spark.read.parquet(f"{run}/decided").collect()
+    assert sorted((r.seq, r.kind) for r in decided) == [(i, "held" if i < 10 else "passed") for i in range(50)]
+
+
 def test_waiting_readings_are_kept_in_blocks(spark, tmp_path):
     """Without messages all readings wait, and the state has one entry per part of a feed, not one per reading."""
     base, run = tmp_path / "in", str(tmp_path / "run")
